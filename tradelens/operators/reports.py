@@ -103,6 +103,12 @@ def countries(facts: DataFrame) -> DataFrame:
     return _by_partner(facts)
 
 
+def _two_flow_total() -> F.Column:
+    """Import plus export value; other flow values count 0."""
+    both = F.col("trade_type").isin(IMPORT, EXPORT)
+    return F.sum(F.when(both, F.col("value_cad")).otherwise(0)).cast("bigint").alias("total")
+
+
 def _ranked(totals: DataFrame, key: str, n: int) -> DataFrame:
     """Top ``n`` keys by total, ties to the smaller key; ``rank`` from 1."""
     top = totals.orderBy(F.col("total").desc(), F.col(key).asc()).limit(n)
@@ -111,8 +117,8 @@ def _ranked(totals: DataFrame, key: str, n: int) -> DataFrame:
 
 def top_partners(facts: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` partners with the largest all-time trade."""
-    rows = facts.where(F.col("country_name").isNotNull() & F.col("trade_type").isin(IMPORT, EXPORT))
-    totals = rows.groupBy(F.col("country_name").alias("partner")).agg(F.sum("value_cad").cast("bigint").alias("total"))
+    rows = facts.where(F.col("country_name").isNotNull())
+    totals = rows.groupBy(F.col("country_name").alias("partner")).agg(_two_flow_total())
     return _ranked(totals, "partner", n).select("rank", "partner", "total")
 
 
@@ -145,8 +151,7 @@ def commodities(facts: DataFrame, chapters: DataFrame) -> DataFrame:
 
 def top_commodities(facts: DataFrame, chapters: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` commodity labels with the largest all-time trade."""
-    rows = facts.where(F.col("trade_type").isin(IMPORT, EXPORT))
-    sums = rows.groupBy("hs2").agg(F.sum("value_cad").alias("total"))
+    sums = facts.groupBy("hs2").agg(_two_flow_total())
     labelled = with_commodity(sums, chapters).groupBy("commodity").agg(F.sum("total").cast("bigint").alias("total"))
     return _guarded(_ranked(labelled, "commodity", n).select("rank", "commodity", "total"), facts)
 
