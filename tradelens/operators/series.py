@@ -99,8 +99,8 @@ def series_table(facts: DataFrame) -> DataFrame:
     s = filled.select("country_code", "m0", F.explode(both).alias("s")).select(
         "country_code", "s.series", "m0", "s.values")
     n = F.size("values")
-    last = F.element_at("values", -1)
-    median3 = F.element_at(F.array_sort(F.slice("values", F.greatest(n - 3, F.lit(1)), 3)), 2)
+    last = F.try_element_at("values", F.lit(-1))
+    median3 = F.try_element_at(F.array_sort(F.slice("values", F.greatest(n - 3, F.lit(1)), 3)), F.lit(2))
     dropped = (n >= 6) & (median3 > 0) & (last < 0.5 * median3)
     s = s.withColumn("n_points", n.cast("int")).withColumn("dropped", F.coalesce(dropped, F.lit(False)))
     s = s.withColumn("last_month", month_label(F.col("m0") + n - 1))
@@ -132,7 +132,7 @@ def history_array(months: int = HISTORY_MONTHS) -> Column:
         F.sequence(F.lit(0), length - 1),
         lambda i: F.struct(
             month_label(F.col("m0") + first - 1 + i).alias("month"),
-            F.bround(F.element_at("kept", first + i)).cast("bigint").alias("actual"),
+            F.bround(F.try_element_at("kept", first + i)).cast("bigint").alias("actual"),
         ),
     )
 
@@ -140,7 +140,7 @@ def history_array(months: int = HISTORY_MONTHS) -> Column:
 def seasonal_naive(series: DataFrame) -> DataFrame:
     """Every point with the value twelve months earlier (null before the start)."""
     pts = series.select("country_code", "series", "m0", "values", F.posexplode("values").alias("pos", "value"))
-    naive = F.when(F.col("pos") >= SEASON, F.element_at("values", F.col("pos") - (SEASON - 1)))
+    naive = F.when(F.col("pos") >= SEASON, F.try_element_at("values", F.col("pos") - (SEASON - 1)))
     return pts.select("country_code", "series", month_label(F.col("m0") + F.col("pos")).alias("month"),
                       "value", naive.alias("naive"))
 
@@ -150,7 +150,7 @@ def naive_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     month, clamped at 0 and rounded half-even."""
     h = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     back = F.col("nk") - 1 + F.col("h") - SEASON  # 0-based position a season back
-    value = F.when((back >= 0) & (back < F.col("nk")), F.element_at("kept", back + 1))
+    value = F.when((back >= 0) & (back < F.col("nk")), F.try_element_at("kept", back + 1))
     return h.select(
         "country_code", "series", F.col("h").cast("int").alias("h"),
         month_label(F.col("m0") + F.col("nk") - 1 + F.col("h")).alias("month"),
@@ -198,8 +198,8 @@ def rolling_origins(cuts: DataFrame, horizon: int = HORIZON) -> DataFrame:
         F.col("origin").cast("int").alias("origin"), F.col("h").cast("int").alias("h"),
         month_label(F.col("c0") + F.col("origin")).alias("train_end"),
         month_label(F.col("c0") + target).alias("target_month"),
-        F.element_at("cut", target + 1).alias("actual"),
-        F.when(target >= SEASON, F.element_at("cut", target - SEASON + 1)).alias("naive"),
+        F.try_element_at("cut", target + 1).alias("actual"),
+        F.when(target >= SEASON, F.try_element_at("cut", target - SEASON + 1)).alias("naive"),
     )
 
 
