@@ -32,6 +32,7 @@ def strip(c: str | Column) -> Column:
 def whole_dollars(c: str | Column) -> Column:
     """Text to whole dollars: a decimal number truncates toward zero;
     blank, junk or null gives 0."""
+    plain = col(c).try_cast("bigint")  # whole numbers, the common case
     text = strip(c)
     valid = text.rlike(DECIMAL_TEXT)
     # Without an exponent the integer part is the truncated value; this avoids
@@ -39,7 +40,7 @@ def whole_dollars(c: str | Column) -> Column:
     integer_part = F.regexp_extract(text, r"^([+-]?\d*)", 1).try_cast("bigint")
     scientific = text.try_cast("decimal(38,8)").try_cast("bigint")
     value = F.when(text.rlike("[eE]"), scientific).otherwise(integer_part)
-    return F.coalesce(F.when(valid, value), F.lit(0).cast("bigint"))
+    return F.coalesce(plain, F.when(valid, value), F.lit(0).cast("bigint"))
 
 
 def month_from_ym(c: str | Column) -> Column:

@@ -109,69 +109,89 @@ def rollup_detail(clean: DataFrame) -> DataFrame:
     )
 
 
-def _years_with(members: DataFrame, *feeds: str) -> DataFrame:
-    """Release years whose archives have a detail member for every feed given."""
-    d = detail_members(members).where(F.col("feed").isin(*feeds))
-    return (
-        d.groupBy("release_year")
-        .agg(F.count_distinct("feed").alias("n"))
-        .where(F.col("n") == len(feeds))
-        .select("release_year")
+def year_feeds(members: DataFrame) -> DataFrame:
+    """Per release year: whether its archives hold a total-export and a
+    domestic-export detail member. One row per year, so it is broadcast."""
+    d = detail_members(members)
+    return small(d.groupBy("release_year").agg(
+        F.max(F.col("feed") == TOTAL_EXPORTS).alias("has_total_feed"),
+        F.max(F.col("feed") == DOMESTIC_EXPORTS).alias("has_domestic_feed"),
+    ))
+
+
+_PART = "struct<trade_type:string,province:string,part:string,value_cad:bigint,has_total:boolean>"
+
+
+def _contributions(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """What each rolled-up (or raw) detail row adds to the staged facts.
+
+    Because every step is a sum, the residual split needs no join: a
+    domestic row adds its value to its own province row and subtracts it
+    from the residual row of its key; a total-export row adds to that
+    residual row and marks that the key exists in total exports. Imports, and
+    total exports of years without a domestic feed, pass through.
+    """
+    r = rows.join(year_feeds(members), "release_year", "left")
+    both = F.coalesce(F.col("has_total_feed") & F.col("has_domestic_feed"), F.lit(False))
+    domestic_year = F.coalesce(F.col("has_domestic_feed"), F.lit(False))
+    v = F.col("value_cad")
+    none = F.lit(None).cast("string")
+
+    def part(trade_type, province, kind, value, has_total):
+        return F.struct(F.lit(trade_type).alias("trade_type"), province.alias("province"), F.lit(kind).alias("part"),
+                        value.cast("bigint").alias("value_cad"), F.lit(has_total).alias("has_total"))
+
+    feed = F.col("feed")
+    parts = (
+        F.when(feed == IMPORTS, F.array(part(IMPORT, F.col("province"), "fact", v, False)))
+        .when((feed == TOTAL_EXPORTS) & both, F.array(part(EXPORT, none, "residual", v, True)))
+        .when((feed == TOTAL_EXPORTS) & ~domestic_year, F.array(part(EXPORT, none, "fact", v, False)))
+        .when((feed == DOMESTIC_EXPORTS) & both, F.array(
+            part(EXPORT, F.col("province"), "fact", v, False), part(EXPORT, none, "residual", -v, False)))
+        .otherwise(F.array().cast(f"array<{_PART}>"))
     )
+    return r.select("release_year", "feed", "date", "hs2", "country_code", "country_name",
+                    F.explode(parts).alias("c")).select(
+        "release_year", "feed", "date", "hs2", "country_code", "country_name", "c.*")
 
 
 def allocate_residual(rollup: DataFrame, members: DataFrame) -> DataFrame:
     """Domestic exports by province plus one unallocated residual per
     total-export key (month, chapter, partner): total minus domestic, kept
     even when zero or negative. Keys only in the domestic feed get no residual.
+    Only years with both export feeds are split.
 
-    Written as one aggregation over the union of both feeds rather than two
-    aggregations and a join, so the split costs a single shuffle.
+    One aggregation over the rows' contributions: no join between the feeds.
     """
-    years = small(_years_with(members, TOTAL_EXPORTS, DOMESTIC_EXPORTS))
-    exports = rollup.where(F.col("feed").isin(TOTAL_EXPORTS, DOMESTIC_EXPORTS)).join(years, "release_year", "left_semi")
-    is_total = F.col("feed") == TOTAL_EXPORTS
-    residual = (
-        exports.groupBy("release_year", "date", "hs2", "country_code", "country_name")
-        .agg(
-            (
-                F.sum(F.when(is_total, F.col("value_cad")).otherwise(0))
-                - F.sum(F.when(~is_total, F.col("value_cad")).otherwise(0))
-            ).cast("bigint").alias("value_cad"),
-            F.max(is_total).alias("has_total"),
-        )
-        .where("has_total")
-        .select("release_year", "date", "hs2", "country_code", "country_name",
-                F.lit(None).cast("string").alias("province"), F.lit(True).alias("is_residual"), "value_cad")
-    )
-    domestic = exports.where(~is_total).select(
-        "release_year", "date", "hs2", "country_code", "country_name", "province",
-        F.lit(False).alias("is_residual"), "value_cad",
-    )
-    return domestic.unionByName(residual)
+    c = _contributions(rollup.where(F.col("feed").isin(TOTAL_EXPORTS, DOMESTIC_EXPORTS)), members)
+    c = c.withColumn("is_residual", F.col("part") == "residual")
+    c = c.where(F.col("is_residual") | (F.col("feed") == DOMESTIC_EXPORTS))
+    out = c.groupBy("release_year", "date", "hs2", "country_code", "country_name", "province", "is_residual").agg(
+        F.sum("value_cad").cast("bigint").alias("value_cad"), F.max("has_total").alias("has_total"))
+    return out.where(~F.col("is_residual") | F.col("has_total")).select(
+        "release_year", "date", "hs2", "country_code", "country_name", "province", "is_residual", "value_cad")
 
 
 def ingest_facts(rollup: DataFrame, members: DataFrame) -> DataFrame:
     """Staged fact rows of every release year and flow.
 
-    Imports as summed; exports split by :func:`allocate_residual` in years
+    Imports as summed; exports split as in :func:`allocate_residual` in years
     with a domestic feed, else total-export sums with no province. Rows of one
     year and flow that share a business key are summed, so a domestic row
-    without a province and the residual do not shadow each other.
+    without a province and the residual do not shadow each other. The whole
+    step is one aggregation over the rows' contributions; a residual counts
+    only where its key exists in total exports.
     """
-    imports = rollup.where(F.col("feed") == IMPORTS).select("release_year", *FACT_GRAIN, "value_cad",
-                                                            F.lit(IMPORT).alias("trade_type"))
-    with_domestic = small(_years_with(members, DOMESTIC_EXPORTS))
-    split = allocate_residual(rollup, members).select("release_year", *FACT_GRAIN, "value_cad")
-    plain = (
-        rollup.where(F.col("feed") == TOTAL_EXPORTS)
-        .join(with_domestic, "release_year", "left_anti")
-        .select("release_year", *FACT_GRAIN, "value_cad")
-    )
-    exports = split.unionByName(plain).withColumn("trade_type", F.lit(EXPORT))
-    facts = imports.unionByName(exports)
-    return (
-        facts.groupBy("release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province")
-        .agg(F.sum("value_cad").cast("bigint").alias("value_cad"))
-        .select("release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province", "value_cad")
+    c = _contributions(rollup, members)
+    is_fact = F.col("part") == "fact"
+    g = c.groupBy("release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province").agg(
+        F.sum(F.when(is_fact, F.col("value_cad"))).alias("fact_value"),
+        F.sum(F.when(~is_fact, F.col("value_cad"))).alias("residual_value"),
+        F.max(is_fact).alias("has_fact"),
+        F.max(F.col("has_total")).alias("has_total"),
     )
+    value = F.coalesce(F.col("fact_value"), F.lit(0)) + F.when(
+        F.col("has_total"), F.coalesce(F.col("residual_value"), F.lit(0))).otherwise(0)
+    return g.where(F.col("has_fact") | F.col("has_total")).select(
+        "release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province",
+        value.cast("bigint").alias("value_cad"))

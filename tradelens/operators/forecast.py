@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import sarima
 from tradelens.functions.columns import month_label
+from tradelens.session import literal_frame
 from tradelens.operators.series import HORIZON, TRAINING_STARTS, Start, cut_series, history_array, rolling_origins
 
 RELIABLE_MAPE = 15.0
@@ -53,7 +54,7 @@ def candidates(spark, starts: tuple[Start, ...] = TRAINING_STARTS, orders: tuple
     for i, s in enumerate(starts):
         for j, o in enumerate(orders):
             rows.append((i * len(orders) + j, i, o.ar, f"{o.label}, train from {s.start[:4]}"))
-    return spark.createDataFrame(rows, "cand_no int, start_no int, ar boolean, model string")
+    return literal_frame(spark, rows, "cand_no int, start_no int, ar boolean, model string")
 
 
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

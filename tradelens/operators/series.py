@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import EXPORT, IMPORT, month_index, month_label
+from tradelens.session import literal_frame
 
 HORIZON = 6
 HISTORY_MONTHS = 36
@@ -159,8 +160,8 @@ def naive_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def starts_frame(spark, starts: tuple[Start, ...] = TRAINING_STARTS) -> DataFrame:
-    return spark.createDataFrame([(i, s.start, s.min_train) for i, s in enumerate(starts)],
-                                 "start_no int, start string, min_train int")
+    return literal_frame(spark, [(i, s.start, s.min_train) for i, s in enumerate(starts)],
+                         "start_no int, start string, min_train int")
 
 
 def model_eligibility(series: DataFrame, starts: tuple[Start, ...] = TRAINING_STARTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Dimension tables (chapters, provinces, products, country lookups, archive
 # members) stay far below this; anything larger is joined by a shuffle.
-SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
 def local_session(cores: int = 8, app: str = "tradelens") -> SparkSession:
@@ -76,8 +76,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows;
-    otherwise leave the join strategy to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows. Unlike a DataFrame made from a
+    Python list, it carries size statistics, so joins with it plan as
+    broadcasts."""
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and the plan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when the optimizer's size estimate is at most
+    ``max_bytes``; otherwise leave the join to a shuffle. The check reads plan
+    statistics, so it launches no job."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thin scan (fewer input partitions than task slots, e.g. a file
+    with few row groups) one partition per slot before per-row work. Large
+    inputs already split into many partitions and pass through unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

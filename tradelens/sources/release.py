@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import EXPORT, IMPORT, release_year, strip
+from tradelens.session import literal_frame
 
 BOM = "\ufeff"
 
@@ -46,10 +47,10 @@ RELEASE_ROLES: tuple[Role, ...] = (
 
 
 def _roles_frame(spark: SparkSession, roles: tuple[Role, ...]) -> DataFrame:
-    return spark.createDataFrame(
+    return literal_frame(
+        spark,
         [(r.kind, r.role, r.pattern, r.csv_only, r.feed, r.trade_type, r.width) for r in roles],
-        "kind string, role string, pattern string, csv_only boolean, feed string, "
-        "trade_type string, width int",
+        "kind string, role string, pattern string, csv_only boolean, feed string, trade_type string, width int",
     )
 
 
@@ -62,18 +63,17 @@ def selected_members(members: DataFrame, roles: tuple[Role, ...] = RELEASE_ROLES
     contains the role's text (and ends in ``.csv`` where required).
 
     Besides the member this keeps the role's feed, flow and code width, which
-    the cleaning steps need. The roles table is a fixed parameter list, so it
-    is broadcast.
+    the cleaning steps need. Roles bound to an archive kind join on that kind;
+    roles valid in any archive (``*``) are matched separately, so both are
+    plain equi-joins against the fixed roles list, which is broadcast.
     """
     spark = members.sparkSession
-    r = F.broadcast(_roles_frame(spark, roles))
+    r = _roles_frame(spark, roles)
     m = members.select("archive", "position", "member").withColumn("kind", archive_kind("archive"))
-    matches = m.join(
-        r,
-        ((r.kind == m.kind) | (r.kind == "*"))
-        & F.col("member").contains(r.pattern)
-        & (~r.csv_only | F.col("member").endswith(".csv")),
-    )
+    fits = F.col("member").contains(F.col("pattern")) & (~F.col("csv_only") | F.col("member").endswith(".csv"))
+    by_kind = m.join(F.broadcast(r.where(F.col("kind") != "*")), "kind").where(fits)
+    anywhere = m.drop("kind").crossJoin(F.broadcast(r.where(F.col("kind") == "*").drop("kind"))).where(fits)
+    matches = by_kind.drop("kind").unionByName(anywhere)
     best = matches.groupBy("archive", "role").agg(
         F.min_by(F.struct("member", "position", "feed", "trade_type", "width"), "position").alias("m")
     )

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.schema import FACT_COLUMNS, FACTS, TABLES
+from tradelens.session import spread
+
+# Raw line tables: the large inputs whose rows get per-row parsing.
+LINE_TABLES = ("detail_lines", "control_lines")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +45,8 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.path(name), TABLES[name])
+        df = read_table(self.spark, self.path(name), TABLES[name])
+        return spread(df) if name in LINE_TABLES else df
 
 
 def scan_facts(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
