@@ -35,13 +35,15 @@ def control_totals(members: DataFrame, control_lines: DataFrame) -> DataFrame:
     )
 
 
-def detail_monthly(rollup: DataFrame) -> DataFrame:
+def detail_monthly(rows: DataFrame) -> DataFrame:
     """Detail totals per release year, flow and month: imports and total
-    exports, before any domestic split. Summing the rolled-up facts gives the
-    same totals as summing the lines, at a fraction of the rows."""
+    exports, before any domestic split. ``rows`` are cleaned lines or their
+    rollup (sums are the same); the output is tiny, so the map-side partial
+    aggregation leaves almost nothing to shuffle."""
+    trade_type = F.when(F.col("feed") == IMPORTS, F.lit("Import")).otherwise(F.lit("Export"))
     return (
-        rollup.where(F.col("feed").isin(IMPORTS, TOTAL_EXPORTS))
-        .groupBy("release_year", "trade_type", "date")
+        rows.where(F.col("feed").isin(IMPORTS, TOTAL_EXPORTS))
+        .groupBy("release_year", trade_type.alias("trade_type"), "date")
         .agg(F.sum("value_cad").cast("bigint").alias("detail_total"))
     )
 

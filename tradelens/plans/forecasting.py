@@ -42,7 +42,7 @@ class ForecastRun:
 
     @cached_property
     def series(self) -> DataFrame:
-        return cut_lineage(sr.series_table(self.facts))
+        return cut_lineage(sr.series_table(self.facts), "forecast_series")
 
     @cached_property
     def cuts(self) -> DataFrame:
@@ -50,7 +50,7 @@ class ForecastRun:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return cut_lineage(fc.fit_table(self.cuts, self.tasks, self.orders, self.starts))
+        return cut_lineage(fc.fit_table(self.cuts, self.tasks, self.orders, self.starts), "forecast_fits")
 
     @cached_property
     def folds(self) -> DataFrame:

@@ -48,7 +48,7 @@ class Release:
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        return reconcile.reconcile_release(reconcile.detail_monthly(self.rollup), self.control, self.members)
+        return reconcile.reconcile_release(reconcile.detail_monthly(self.clean), self.control, self.members)
 
 
 def ingest_release_job(release: Release, out: str) -> dict[str, str]:
@@ -57,7 +57,7 @@ def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     The rollup is checkpointed so that the detail lines are read once for
     both outputs.
     """
-    rollup = cut_lineage(release.rollup)
+    rollup = cut_lineage(release.rollup, "release_rollup")
     facts = clean.ingest_facts(rollup, release.members)
     report = reconcile.reconcile_release(reconcile.detail_monthly(rollup), release.control, release.members)
     staged, report_path = f"{out}/staged", f"{out}/reconciliation"

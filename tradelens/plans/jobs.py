@@ -21,7 +21,7 @@ from tradelens.plans.forecasting import ForecastRun, forecast_report_job
 from tradelens.plans.ingest import Release, ingest_release_job, read_staged, write_reconciliation
 from tradelens.plans.publish import publish_datasets as publish
 from tradelens.schema import FACT_COLUMNS
-from tradelens.session import work_dir
+from tradelens.session import cut_lineage, work_dir
 from tradelens.sources import release as rel
 from tradelens.sources.store import create_store, merge_into_store, read_store
 from tradelens.sources.tables import Tables, scan_facts as read_facts
@@ -82,7 +82,7 @@ def control_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_release(spark: SparkSession, base: str) -> DataFrame:
     """The reconciliation report, also written as CSV by flow and month."""
-    report = _release(Tables(spark, base)).reconciliation
+    report = cut_lineage(_release(Tables(spark, base)).reconciliation, "reconcile_release")
     write_reconciliation(report, work_dir(spark, "reconcile_release"))
     return report
 

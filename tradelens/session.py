@@ -64,16 +64,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/tradelens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder so that later stages read
-    it back instead of recomputing it, even after executors are lost."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        base = shared_dir(spark)
-        if base is None:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it
+    back, so later stages neither recompute it nor depend on lost executors.
+    Unlike ``DataFrame.checkpoint`` this computes the plan a single time and
+    keeps the data columnar."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
