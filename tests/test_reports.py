@@ -63,5 +63,10 @@ def test_publish_writes_every_dataset(spark, small_dir, scratch):
         assert counts[(name, "json")] == counts[(name, "csv")] > 0
     meta = spark.read.text(os.path.join(out, "json", "metadata")).first()[0]
     assert json.loads(meta)["last_updated"] == "2026-01-01T00:00:00Z"
-    monthly = [json.loads(r[0]) for r in spark.read.text(os.path.join(out, "json", "monthly")).collect()]
+    folder = os.path.join(out, "json", "monthly")
+    monthly = []
+    for part in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, part), encoding="utf-8") as fh:
+            monthly += [json.loads(line) for line in fh if line.strip()]
+    assert len(monthly) == counts[("monthly", "json")]
     assert [m["date"] for m in monthly] == sorted(m["date"] for m in monthly)

@@ -93,11 +93,13 @@ class ForecastRun:
         return fc.sarima_forecast(self.fits, self.cuts, cands)
 
 
-def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime) -> str:
+def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime,
+                          report: DataFrame | None = None) -> str:
     """Write the nested report (one JSON line per series) and the run
     metadata beside it; returns the folder."""
     spark = run.facts.sparkSession
-    write_json(run.report.orderBy("country_code", "series"), f"{out}/series")
+    report = run.report if report is None else report
+    write_json(report.orderBy("country_code", "series"), f"{out}/series")
     meta = {"generated_at": generated_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), **RUN_METADATA}
     spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{out}/metadata")
@@ -105,7 +107,10 @@ def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime)
 
 
 def forecast_report_job(facts: DataFrame, generated_at: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Run the model search, write the report, and return the report as
+    written once (Parquet keeps its nested types) rather than recomputing it."""
     run = ForecastRun(facts)
+    report = cut_lineage(run.report, "forecast_report")
     out = out or work_dir(facts.sparkSession, "forecast_report")
-    write_forecast_report(run, out, generated_at or dt.datetime.now(dt.timezone.utc))
-    return run.report
+    write_forecast_report(run, out, generated_at or dt.datetime.now(dt.timezone.utc), report)
+    return report

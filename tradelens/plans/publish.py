@@ -44,17 +44,19 @@ def publish_datasets(facts: DataFrame, chapters: DataFrame, provinces: DataFrame
     written dataset and format with its row count."""
     spark = facts.sparkSession
     base = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    written = []
+    rows = []
     try:
         for name, df in datasets(base, chapters, provinces, run_time, source).items():
-            write_json(df, f"{out}/json/{name}")
-            write_csv(df, f"{out}/csv/{name}")
-            written.append((name, f"{out}/json/{name}", f"{out}/csv/{name}"))
+            # A dataset is an aggregate bounded by its dimensions; keeping it
+            # for its two writes and its count avoids computing it three times.
+            ds = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                write_json(ds, f"{out}/json/{name}")
+                write_csv(ds, f"{out}/csv/{name}")
+                n = ds.count()
+            finally:
+                ds.unpersist()
+            rows += [(name, "json", f"{out}/json/{name}", n), (name, "csv", f"{out}/csv/{name}", n)]
     finally:
         base.unpersist()
-    rows = []
-    for name, json_path, csv_path in written:
-        rows.append((name, "json", json_path, spark.read.text(json_path).count()))
-        n_csv = spark.read.option("header", True).csv(csv_path).count()
-        rows.append((name, "csv", csv_path, n_csv))
     return spark.createDataFrame(rows, "dataset string, format string, path string, rows bigint")
