@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import EXPORT, IMPORT, month_from_ym, whole_dollars
-from tradelens.session import small
+from tradelens.session import small, spread
 from tradelens.sources.release import selected_members, year_country_names
 
 IMPORTS, TOTAL_EXPORTS, DOMESTIC_EXPORTS = "imports", "total_exports", "domestic_exports"
@@ -54,7 +54,7 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
     lookup or an ``Other (<code>)`` bucket; province with ``nan``/``<NA>``
     as null (always null for total exports); value in whole dollars.
     """
-    lines = selected_lines(members, detail_lines)
+    lines = spread(selected_lines(members, detail_lines))
     code = F.when(F.length("hs_code") <= F.col("width"), F.lpad("hs_code", F.col("width"), "0"))
     lines = lines.withColumn("hs_padded", code).where(F.col("hs_padded").isNotNull())
     province = F.when(F.col("feed") == TOTAL_EXPORTS, F.lit(None).cast("string")).otherwise(
@@ -77,6 +77,16 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
     )
 
 
+def kept_line_values(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
+    """Release year, feed, month and value of every line that
+    :func:`clean_lines` keeps, without the partner labels: the narrow input
+    of the monthly detail totals."""
+    lines = selected_lines(members, detail_lines).where(
+        F.col("hs_code").isNotNull() & (F.length("hs_code") <= F.col("width")))
+    return lines.select("release_year", "feed", month_from_ym("ym").alias("date"),
+                        whole_dollars("value").alias("value_cad"))
+
+
 def rejected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
     """Lines of selected detail members dropped for a null or over-long code."""
     lines = selected_lines(members, detail_lines)
@@ -173,7 +183,8 @@ def allocate_residual(rollup: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def ingest_facts(rollup: DataFrame, members: DataFrame) -> DataFrame:
-    """Staged fact rows of every release year and flow.
+    """Staged fact rows of every release year and flow, from cleaned lines or
+    their rollup (every step is a sum, so both give the same rows).
 
     Imports as summed; exports split as in :func:`allocate_residual` in years
     with a domestic feed, else total-export sums with no province. Rows of one

@@ -1,10 +1,10 @@
 """Release ingestion: every release year and feed in one plan.
 
-The detail lines are scanned once: the cleaned lines are rolled up to the
-fact grain, and both the staged batches and the reconciliation report are
-derived from that rollup. Each staged batch (one per release year and flow)
-replaces its previous version; the report is written beside them as CSV
-ordered by flow and month. A reconciliation gap is reported, never fatal.
+The staged batches come from one aggregation over the cleaned detail lines;
+the reconciliation report sums the same lines per month. Each staged batch
+(one per release year and flow) replaces its previous version; the report is
+written beside them as CSV ordered by flow and month. A reconciliation gap
+is reported, never fatal.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tradelens.operators import clean, reconcile
-from tradelens.session import cut_lineage
 from tradelens.sources.store import write_csv, write_staged_batches
 
 STAGED_COLUMNS = ["release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province", "value_cad"]
@@ -48,21 +47,22 @@ class Release:
 
     @cached_property
     def reconciliation(self) -> DataFrame:
-        return reconcile.reconcile_release(reconcile.detail_monthly(self.clean), self.control, self.members)
+        detail = reconcile.detail_monthly(clean.kept_line_values(self.members, self.detail_lines))
+        return reconcile.reconcile_release(detail, self.control, self.members)
 
 
 def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     """Write the staged batches and the reconciliation report under ``out``.
 
-    The rollup is checkpointed so that the detail lines are read once for
-    both outputs.
+    The staged facts are one aggregation of the cleaned lines' contributions
+    (no intermediate rollup: it would be nearly as large as the lines). The
+    report sums the same lines per month from a second, column-pruned scan,
+    which costs less than writing and re-reading an intermediate table.
     """
-    rollup = cut_lineage(release.rollup, "release_rollup")
-    facts = clean.ingest_facts(rollup, release.members)
-    report = reconcile.reconcile_release(reconcile.detail_monthly(rollup), release.control, release.members)
+    facts = clean.ingest_facts(release.clean, release.members)
     staged, report_path = f"{out}/staged", f"{out}/reconciliation"
     write_staged_batches(facts.select(*STAGED_COLUMNS), staged)
-    write_reconciliation(report, report_path)
+    write_reconciliation(release.reconciliation, report_path)
     return {"staged": staged, "reconciliation": report_path}
 
 
