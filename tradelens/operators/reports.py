@@ -22,7 +22,6 @@ from tradelens.functions.columns import (
     commodity_label,
     flow_sums,
     month_index,
-    month_label,
     province_code,
     with_total,
 )
@@ -71,18 +70,30 @@ def label_province(facts: DataFrame, provinces: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- window --
 
-def latest_window(facts: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
-    """One row: first and last month index of the trailing window ending at
-    the latest month in the data."""
-    last = facts.agg(F.max(month_index("date")).alias("_last"))
-    return last.select((F.col("_last") - (months - 1)).alias("_first"), "_last")
+def window_bounds(facts: DataFrame, months: int = TRAILING_MONTHS) -> tuple[int, int] | None:
+    """First and last month index of the trailing window ending at the latest
+    month in the data (one scalar read), or None when there are no months."""
+    last = facts.agg(F.max(month_index("date")).alias("last")).first()["last"]
+    return None if last is None else (last - (months - 1), last)
+
+
+def _label(idx: int) -> str:
+    return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
 def trailing_months(facts: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
-    """Facts of the last ``months`` calendar months present in the data."""
-    window = F.broadcast(latest_window(facts, months))  # exactly one row
-    m = month_index("date")
-    return facts.crossJoin(window).where(m.between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
+    """Facts of the last ``months`` calendar months present in the data.
+
+    The window is resolved first, so its bounds reach the scan as literal
+    month-text filters (Parquet pushdown, and partition pruning on a
+    year-partitioned store); the month-number test keeps the exact meaning.
+    """
+    bounds = window_bounds(facts, months)
+    if bounds is None:
+        return facts.where(F.lit(False))
+    first, last = bounds
+    in_text_range = F.col("date").between(_label(first), _label(last))
+    return facts.where(in_text_range & month_index("date").between(first, last))
 
 
 # -------------------------------------------------------------- datasets --
@@ -168,13 +179,14 @@ def commodities_monthly(facts: DataFrame, chapters: DataFrame, n: int = TOP_N) -
 
 def provinces(facts: DataFrame, province_names: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Flows per province code over the trailing window, with ``ZZ``."""
-    window = F.broadcast(latest_window(facts, months))  # exactly one row
+    bounds = window_bounds(facts, months)
+    first, last = bounds if bounds is not None else (0, 0)
     rows = bucket_province(trailing_months(facts, months))
     sums = with_total(rows.groupBy("code").agg(*flow_sums()))
-    named = with_province_name(sums, province_names).crossJoin(window)
+    named = with_province_name(sums, province_names)
     return named.select(
         "code", "imports", "exports", "name", "total",
-        month_label("_first").alias("period_start"), month_label("_last").alias("period_end"),
+        F.lit(_label(first)).alias("period_start"), F.lit(_label(last)).alias("period_end"),
     )
 
 
