@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives exactly the SQL's rows (DuckDB over
+"""Every query with expected-result SQL gives exactly the SQL's rows (DuckDB over
 the same Parquet tables), on the smallest table set and on the copy with
 nulls, repeated rows and repeated keys."""
 

@@ -1,4 +1,4 @@
-"""Comparing a query's Spark result with reference SQL run by DuckDB."""
+"""Comparing a query's Spark result with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

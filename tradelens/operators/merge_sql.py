@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the store, batch and upsert queries."""
+"""Expected-result SQL (DuckDB) for the store, batch and upsert queries."""
 
 from __future__ import annotations
 

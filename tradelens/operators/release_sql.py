@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the release, cleaning and reconciliation
+"""Expected-result SQL (DuckDB) for the release, cleaning and reconciliation
 queries, written independently of the DataFrame code as a check on it.
 Tables are read as views named after them."""
 

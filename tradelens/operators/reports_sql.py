@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reporting queries over the fact store."""
+"""Expected-result SQL (DuckDB) for the reporting queries over the fact store."""
 
 from __future__ import annotations
 

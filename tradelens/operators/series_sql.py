@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the partner series and backtest layout.
+"""Expected-result SQL (DuckDB) for the partner series and backtest layout.
 
 Series are built in long form here (one row per partner, series and month,
 interior months filled with 0), unlike the array form of the DataFrame code.

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose results SQL can state exactly.
+"""Expected-result SQL for the queries whose results SQL can state exactly.
 
 The statements are top-level constants beside the operator code
 (``operators/*_sql.py``) and read the input tables as views named after
