@@ -110,3 +110,42 @@ MERGE_FACTS_SQL = f"""
 WITH {BATCHES_CTE},
 {upsert_sql("batches")}
 """
+
+
+REVISION_IMPACT_SQL = f"""
+WITH {BATCHES_CTE},
+rows AS (
+    SELECT 0 AS src, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS row_index,
+           date, trade_type, hs2, country_code, country_name, province, value_cad FROM fact_store
+    UNION ALL
+    SELECT 1, file_name, row_index, date, trade_type, hs2, country_code, country_name, province, value_cad
+    FROM batches),
+keyed AS (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY date, trade_type, hs2 IS NULL, hs2,
+                            CASE WHEN hs2 IS NOT NULL THEN country_code END,
+                            CASE WHEN hs2 IS NOT NULL THEN province END,
+                            CASE WHEN hs2 IS NULL THEN country_name END
+               ORDER BY src DESC, file_name DESC NULLS LAST, row_index DESC NULLS LAST) AS rn,
+           max(CASE WHEN src = 0 THEN value_cad END) OVER (
+               PARTITION BY date, trade_type, hs2 IS NULL, hs2,
+                            CASE WHEN hs2 IS NOT NULL THEN country_code END,
+                            CASE WHEN hs2 IS NOT NULL THEN province END,
+                            CASE WHEN hs2 IS NULL THEN country_name END) AS stored_value,
+           bool_or(src = 0) OVER (
+               PARTITION BY date, trade_type, hs2 IS NULL, hs2,
+                            CASE WHEN hs2 IS NOT NULL THEN country_code END,
+                            CASE WHEN hs2 IS NOT NULL THEN province END,
+                            CASE WHEN hs2 IS NULL THEN country_name END) AS in_store
+    FROM rows),
+touched AS (SELECT * FROM keyed WHERE rn = 1 AND src = 1)
+SELECT date, trade_type,
+       CAST(count(*) FILTER (WHERE NOT in_store) AS BIGINT) AS new_keys,
+       CAST(count(*) FILTER (WHERE in_store AND stored_value <> value_cad) AS BIGINT) AS revised_keys,
+       CAST(count(*) FILTER (WHERE in_store AND stored_value = value_cad) AS BIGINT) AS unchanged_keys,
+       CAST(coalesce(sum(stored_value), 0) AS BIGINT) AS stored_value,
+       CAST(sum(value_cad) AS BIGINT) AS merged_value,
+       CAST(sum(value_cad) - coalesce(sum(stored_value), 0) AS BIGINT) AS delta
+FROM touched GROUP BY date, trade_type
+"""

@@ -133,6 +133,12 @@ def merge_legacy_facts(spark: SparkSession, base: str) -> DataFrame:
     return merge.merge_legacy_facts(Tables(spark, base).legacy_batches)
 
 
+def revision_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and flow, what merging the pending batches would change."""
+    t = Tables(spark, base)
+    return merge.revision_impact(t.fact_store, merge.scan_batches(t.staged_batches, t.legacy_batches))
+
+
 def merge_facts(spark: SparkSession, base: str) -> DataFrame:
     """Build a year-partitioned store from the fact table, upsert every staged
     and legacy batch into it (rewriting only touched years) and return it."""

@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "scan_batches": merge_sql.SCAN_BATCHES_SQL,
         "merge_legacy_facts": merge_sql.MERGE_LEGACY_FACTS_SQL,
         "merge_facts": merge_sql.MERGE_FACTS_SQL,
+        "revision_impact": merge_sql.REVISION_IMPACT_SQL,
         "display_columns": reports_sql.DISPLAY_COLUMNS_SQL,
         "bucket_province": reports_sql.BUCKET_PROVINCE_SQL,
         "label_province": reports_sql.LABEL_PROVINCE_SQL,
