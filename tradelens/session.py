@@ -97,9 +97,18 @@ def small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Give a thin scan (fewer input partitions than task slots, e.g. a file
     with few row groups) one partition per slot before per-row work. Large
-    inputs already split into many partitions and pass through unchanged."""
+    inputs already split into many partitions and pass through unchanged.
+
+    ``source`` is the plain scan feeding ``df``; probing it plans only the
+    file listing, whereas probing a plan with broadcast joins would run them.
+    With ``keys`` (a row identity) rows are hash-partitioned, which is
+    deterministic on retry without the sort a round-robin split needs.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    probe = df if source is None else source
+    if probe.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
