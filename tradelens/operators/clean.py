@@ -54,7 +54,7 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
     lookup or an ``Other (<code>)`` bucket; province with ``nan``/``<NA>``
     as null (always null for total exports); value in whole dollars.
     """
-    lines = spread(selected_lines(members, detail_lines), source=detail_lines, keys=("archive", "member", "line_no"))
+    lines = spread(selected_lines(members, detail_lines), source=detail_lines)
     code = F.when(F.length("hs_code") <= F.col("width"), F.lpad("hs_code", F.col("width"), "0"))
     lines = lines.withColumn("hs_padded", code).where(F.col("hs_padded").isNotNull())
     province = F.when(F.col("feed") == TOTAL_EXPORTS, F.lit(None).cast("string")).otherwise(
