@@ -70,3 +70,14 @@ def test_publish_writes_every_dataset(spark, small_dir, scratch):
             monthly += [json.loads(line) for line in fh if line.strip()]
     assert len(monthly) == counts[("monthly", "json")]
     assert [m["date"] for m in monthly] == sorted(m["date"] for m in monthly)
+
+
+def test_partner_profile_by_month_and_chapter(spark):
+    facts = spark.createDataFrame([
+        ("2025-01", "Import", "01", "A", "P", None, 5), ("2025-01", "Export", "02", "A", "P", None, 7),
+        ("2025-02", "Export", None, "A", "P", None, 1), ("2025-01", "Import", "01", "B", "Q", None, 100),
+    ], FACTS)
+    by_month = {r.date: (r.imports, r.exports, r.total, r.balance) for r in rp.partner_profile(facts, "P").collect()}
+    assert by_month == {"2025-01": (5, 7, 12, 2), "2025-02": (0, 1, 1, 1)}
+    by_chapter = {r.hs2: (r.imports, r.exports) for r in rp.partner_profile(facts, "P", by="hs2").collect()}
+    assert by_chapter == {"01": (5, 0), "02": (0, 7)}

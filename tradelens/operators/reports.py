@@ -241,10 +241,14 @@ def period_totals(facts: DataFrame, from_month: str = "2025-01", to_month: str =
     return countries(facts.where(F.col("date").between(from_month, to_month)))
 
 
-def partner_profile(facts: DataFrame, partner: str) -> DataFrame:
-    """One partner's monthly flows, total and balance."""
-    rows = facts.where(F.col("country_name") == partner)
-    return with_total(rows.groupBy("date").agg(*flow_sums()), balance=True)
+def partner_profile(facts: DataFrame, partner: str, by: str = "date") -> DataFrame:
+    """One partner's flows, total and balance by month (``by="date"``) or by
+    chapter (``by="hs2"``, rows without a chapter dropped). The partner
+    filter reaches the scan."""
+    if by not in ("date", "hs2"):
+        raise ValueError(f"partner_profile groups by date or hs2, not {by!r}")
+    rows = facts.where((F.col("country_name") == partner) & F.col(by).isNotNull())
+    return with_total(rows.groupBy(by).agg(*flow_sums()), balance=True)
 
 
 def partner_commodity_flows(facts: DataFrame, chapters: DataFrame) -> DataFrame:
