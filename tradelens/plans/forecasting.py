@@ -28,9 +28,9 @@ RUN_METADATA = {
 class ForecastRun:
     """Model search and forecasts for every partner series of ``facts``.
 
-    The series table is checkpointed so the facts are scanned once; the fit
-    table is checkpointed because every score, the selection and the final
-    forecasts read it.
+    The series table is written once so the facts are scanned once; the fit
+    table because every score, the selection and the final forecasts read it;
+    the chosen models because the labels, forecasts and report read them.
     """
 
     def __init__(self, facts: DataFrame, starts=sr.TRAINING_STARTS, orders=fc.MODEL_ORDERS,
@@ -70,7 +70,9 @@ class ForecastRun:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return fc.winners(self.selected, self.fits, self.cuts)
+        # One row per series; the confidence labels, the final forecasts and
+        # the report all read it, so the scoring chain runs once.
+        return cut_lineage(fc.winners(self.selected, self.fits, self.cuts), "forecast_chosen")
 
     @cached_property
     def confidence(self) -> DataFrame:
