@@ -85,16 +85,21 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and the plan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and the plan),
+    or None where the session does not expose plan statistics."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return None
 
 
 def small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Broadcast ``df`` only when the optimizer's size estimate is at most
     ``max_bytes``; otherwise leave the join to a shuffle. The check reads plan
     statistics, so it launches no job."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -110,6 +115,10 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     probe = df if source is None else source
-    if probe.rdd.getNumPartitions() >= slots:
+    try:
+        thin = probe.rdd.getNumPartitions() < slots
+    except AttributeError:
+        thin = False
+    if not thin:
         return df
     return df.repartition(slots, F.monotonically_increasing_id())
