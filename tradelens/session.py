@@ -74,15 +74,25 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of literal rows. Unlike a DataFrame made from a
-    Python list, it carries size statistics, so joins with it plan as
-    broadcasts."""
+    """A small DataFrame of literal rows, planned as a local relation. Unlike
+    a DataFrame made from a Python list it carries size statistics, so joins
+    with it plan as broadcasts; one SQL statement keeps it cheap to build."""
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    structs = [
-        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    names = [f"c{i}" for i in range(len(fields))]
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    columns = ", ".join(f"CAST({c} AS {t}) AS {n}" for c, (n, t) in zip(names, fields))
+    return spark.sql(f"SELECT {columns} FROM VALUES {values} AS t({', '.join(names)})")
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
