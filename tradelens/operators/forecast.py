@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import sarima
 from tradelens.functions.columns import month_label
 from tradelens.session import literal_frame
-from tradelens.operators.series import HORIZON, TRAINING_STARTS, Start, cut_series, history_array, rolling_origins
+from tradelens.operators.series import HORIZON, TRAINING_STARTS, Start, history_array
 
 RELIABLE_MAPE = 15.0
 

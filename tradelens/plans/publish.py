@@ -2,7 +2,7 @@
 
 The fact store is normalized once (display labels and province codes) and
 persisted; the ten datasets are lazy aggregates over it, each written as JSON
-lines and as CSV in its published order. Empty datasets still get a folder.
+lines and as CSV in its published order. An empty dataset writes no files.
 """
 
 from __future__ import annotations
@@ -51,9 +51,10 @@ def publish_datasets(facts: DataFrame, chapters: DataFrame, provinces: DataFrame
             # for its two writes and its count avoids computing it three times.
             ds = df.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                write_json(ds, f"{out}/json/{name}")
-                write_csv(ds, f"{out}/csv/{name}")
                 n = ds.count()
+                if n:  # an empty dataset writes no files
+                    write_json(ds, f"{out}/json/{name}")
+                    write_csv(ds, f"{out}/csv/{name}")
             finally:
                 ds.unpersist()
             rows += [(name, "json", f"{out}/json/{name}", n), (name, "csv", f"{out}/csv/{name}", n)]
