@@ -84,3 +84,46 @@ def test_fit_table_spreads_work(spark):
     fits = fc.fit_table(cuts, tasks=4)
     assert fits.rdd.getNumPartitions() == 4
     assert fits.where(F.col("ok")).count() > 0
+
+
+def _airline_facts(spark, code, seed, n=84):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    e = rng.normal(0, 0.03, n + 13)
+    w = e[13:] - 0.4 * e[12:-1] - 0.6 * e[1:-12] + 0.24 * e[:-13] + 0.01
+    z = np.zeros(n)
+    z[:13] = 12 + 0.4 * np.sin(np.arange(13) * np.pi / 6)
+    for t in range(13, n):
+        z[t] = w[t] + z[t - 1] + z[t - 12] - z[t - 13]
+    return [(_month(i), "Import", "01", code, code, "ON", int(np.exp(z[i]))) for i in range(n)]
+
+
+def test_backtest_metrics_match_brute_force(spark):
+    run = ForecastRun(spark.createDataFrame(_airline_facts(spark, "AA", 1), FACTS))
+    folds = {(r.start, r.origin, r.h): (r.actual, r.naive) for r in run.folds.where("series = 'imports'").collect()}
+    fits = [r for r in run.fits.where("series = 'imports'").collect() if (r.start, r.origin, r.h) in folds]
+    expected = {}
+    for r in fits:
+        actual, naive = folds[(r.start, r.origin, r.h)]
+        if r.ok and actual > 0:
+            m = expected.setdefault((r.cand_no, r.h), [[], [], []])
+            m[0].append(abs(r.forecast - actual) / actual * 100)
+            m[1].append(abs(r.forecast - actual))
+            m[2].append(abs(naive - actual) / actual * 100)
+    got = {(r.cand_no, r.h): (r.mape, r.mae, r.baseline_mape)
+           for r in run.metrics.where("series = 'imports'").collect()}
+    assert set(got) == set(expected)
+    for key, (ape, ae, base) in expected.items():
+        mean = [sum(v) / len(v) for v in (ape, ae, base)]
+        assert all(abs(a - b) <= 1e-6 * max(1.0, abs(b)) for a, b in zip(got[key], mean))
+
+
+def test_model_beats_seasonal_naive_on_held_out_months(spark):
+    rows = []
+    for k, seed in enumerate((11, 12, 13)):
+        rows += _airline_facts(spark, f"S{k}", seed)
+    run = ForecastRun(spark.createDataFrame(rows, FACTS))
+    labels = {r.country_code: r for r in run.confidence.where("series = 'imports'").collect()}
+    assert all(r.beats_baseline for r in labels.values())
+    assert all(r.confidence in ("reliable", "directional") for r in labels.values())
