@@ -1,10 +1,11 @@
 """From raw detail lines to monthly facts.
 
-The detail lines of the selected members are typed and cleaned once
-(:func:`clean_lines`), then summed to the fact grain (:func:`rollup_detail`).
+The detail lines of the selected members are typed and cleaned
+(:func:`clean_lines`) and summed to the fact grain (:func:`rollup_detail`).
 Export lines are split into domestic exports by province plus an
 unallocated residual (:func:`allocate_residual`), and :func:`ingest_facts`
-assembles the staged fact rows of every release year in one plan.
+assembles the staged fact rows of every release year. Both are a single
+aggregation over per-line contributions, so no join between the feeds.
 
 Scale: ``detail_lines`` is the large input and is scanned once per plan; the
 member and name tables joined to it are size-checked broadcasts. The only
