@@ -52,6 +52,8 @@ def test_end_to_end_run_on_made_up_partners(spark):
     assert len(report) == 9
     good = report[("GOOD", "imports")]
     assert good.meta.model != "n/a" and len(good.forecast) == 6 and len(good.history) == 36
+    fitted = run.sarima_forecast().where("country_code = 'GOOD' AND series = 'imports' AND fit_ok").first()
+    assert -0.99 <= fitted.theta <= 0.99 and fitted.sigma2 > 0
     assert all(f.lower95 <= f.lower80 <= f.forecast <= f.upper80 <= f.upper95 for f in good.forecast)
     assert [f.month for f in good.forecast] == [_month(84 + h) for h in range(6)]
     for key in (("ZERO", "imports"), ("SHORT", "imports")):
@@ -67,7 +69,8 @@ def test_end_to_end_run_on_made_up_partners(spark):
 
 def test_final_forecast_clamps_and_rounds_half_even(spark):
     fits = spark.createDataFrame(
-        [("BR", "total", "2019-01", 0, 59, h, True, v, v, v, v, v) for h, v in ((1, -3.0), (2, 2.5), (3, 3.5))],
+        [("BR", "total", "2019-01", 0, 59, h, True, v, v, v, v, v, 0.0, -0.4, -0.6, 0.01)
+         for h, v in ((1, -3.0), (2, 2.5), (3, 3.5))],
         fc.FIT_SCHEMA)
     cuts = spark.createDataFrame([("BR", "total", "2019-01", 60)], "country_code string, series string, start string, n_cut int")
     chosen = spark.createDataFrame([("BR", "total", 0, "2019-01", True)],

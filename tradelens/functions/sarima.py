@@ -112,12 +112,19 @@ def forecast_origins(y: np.ndarray, origins: np.ndarray, horizons: np.ndarray, a
     """Fit the window ``0..o`` for every origin and forecast ``horizons[i]``
     steps ahead. Returns per origin an (h, 5) array of point forecast and
     80% and 95% bounds (exponentiated), or None for a failed fit."""
+    return [None if r is None else r[0] for r in fit_and_forecast(y, origins, horizons, ar)]
+
+
+def fit_and_forecast(y: np.ndarray, origins: np.ndarray, horizons: np.ndarray,
+                     ar: bool) -> list[tuple[np.ndarray, np.ndarray, float] | None]:
+    """As :func:`forecast_origins`, with each window's fitted coefficients
+    (phi, theta, seasonal theta) and residual variance."""
     with np.errstate(all="ignore"):
         y = np.asarray(y, dtype=float)
         z = np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan)
         w = _differenced(z)
         bad = np.cumsum(~np.isfinite(z)) > 0  # window up to o holds a bad point
-        out: list[np.ndarray | None] = [None] * len(origins)
+        out: list[tuple[np.ndarray, np.ndarray, float] | None] = [None] * len(origins)
         ok = ~bad[origins] & (origins >= _first_residual(ar) + 1)
         if not ok.any():
             return out
@@ -143,7 +150,7 @@ def forecast_origins(y: np.ndarray, origins: np.ndarray, horizons: np.ndarray, a
                 np.exp(mean - Z95 * se), np.exp(mean + Z95 * se),
             ])
             if np.all(np.isfinite(res)) and np.isfinite(sigma2):
-                out[i] = res
+                out[i] = (res, params[lane].copy(), sigma2)
         return out
 
 

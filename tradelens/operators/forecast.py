@@ -43,7 +43,8 @@ MODEL_ORDERS: tuple[Order, ...] = (Order(False), Order(True))
 
 FIT_SCHEMA = (
     "country_code string, series string, start string, cand_no int, origin int, h int, ok boolean, "
-    "forecast double, lower80 double, upper80 double, lower95 double, upper95 double"
+    "forecast double, lower80 double, upper80 double, lower95 double, upper95 double, "
+    "phi double, theta double, seasonal_theta double, sigma2 double"
 )
 
 
@@ -59,7 +60,7 @@ def candidates(spark, starts: tuple[Start, ...] = TRAINING_STARTS, orders: tuple
 
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["country_code", "series", "start", "cand_no", "origin", "h", "ok",
-            "forecast", "lower80", "upper80", "lower95", "upper95"]
+            "forecast", "lower80", "upper80", "lower95", "upper95", "phi", "theta", "seasonal_theta", "sigma2"]
     for pdf in batches:
         parts = []
         for r in pdf.itertuples(index=False):
@@ -68,13 +69,17 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             origins = np.arange(int(r.min_train), n)
             horizons = np.minimum(HORIZON, n - 1 - origins)
             horizons[-1] = HORIZON  # the final refit forecasts past the data
-            results = sarima.forecast_origins(y, origins, horizons, bool(r.ar))
+            results = sarima.fit_and_forecast(y, origins, horizons, bool(r.ar))
             o_col, h_col, ok_col, vals = [], [], [], []
             for o, h, res in zip(origins, horizons, results):
                 o_col.append(np.full(h, o))
                 h_col.append(np.arange(1, h + 1))
                 ok_col.append(np.full(h, res is not None))
-                vals.append(res if res is not None else np.full((h, 5), np.nan))
+                if res is None:
+                    vals.append(np.full((h, 9), np.nan))
+                else:
+                    bands, params, sigma2 = res
+                    vals.append(np.column_stack([bands, np.tile(np.r_[params, sigma2], (h, 1))]))
             v = np.vstack(vals)
             parts.append(pd.DataFrame({
                 "country_code": r.country_code, "series": r.series, "start": r.start,
@@ -82,6 +87,7 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "origin": np.concatenate(o_col).astype(np.int32), "h": np.concatenate(h_col).astype(np.int32),
                 "ok": np.concatenate(ok_col),
                 "forecast": v[:, 0], "lower80": v[:, 1], "upper80": v[:, 2], "lower95": v[:, 3], "upper95": v[:, 4],
+                "phi": v[:, 5], "theta": v[:, 6], "seasonal_theta": v[:, 7], "sigma2": v[:, 8],
             }))
         yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
 
@@ -103,7 +109,8 @@ def fit_table(cuts: DataFrame, tasks: int | None = None,
 
 
 def sarima_forecast(fits: DataFrame, cuts: DataFrame, spark_candidates: DataFrame) -> DataFrame:
-    """Fits with their training end and target months and the model name."""
+    """Fits with their training end and target months, the model name, and
+    each window's fitted coefficients and residual variance."""
     months = cuts.select("country_code", "series", "start", "c0")
     out = fits.join(months, ["country_code", "series", "start"]).join(
         F.broadcast(spark_candidates.select("cand_no", "model")), "cand_no")
@@ -112,6 +119,7 @@ def sarima_forecast(fits: DataFrame, cuts: DataFrame, spark_candidates: DataFram
         month_label(F.col("c0") + F.col("origin")).alias("train_end"),
         month_label(F.col("c0") + F.col("origin") + F.col("h")).alias("target_month"),
         F.col("ok").alias("fit_ok"), "forecast", "lower80", "upper80", "lower95", "upper95",
+        "phi", "theta", "seasonal_theta", "sigma2",
     )
 
 
