@@ -151,3 +151,18 @@ def test_ingest_law_on_tables(spark, small_dir):
     for r in dom_only.collect():
         expect[(r.release_year, "Export")] = expect.get((r.release_year, "Export"), 0) + r.extra
     assert {(r.release_year, r.trade_type): r.v for r in staged.collect()} == expect
+
+
+def test_chapter_reconciliation_adds_up_to_months(spark, small_dir):
+    from tradelens.plans.jobs import _release
+    from tradelens.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    rel = _release(t)
+    by_chapter = reconcile.reconcile_chapters(clean.kept_line_values(t.release_members, t.detail_lines),
+                                              t.release_members, t.control_lines)
+    sums = {(r.release_year, r.trade_type, r.date): (r.d, r.c) for r in by_chapter.groupBy(
+        "release_year", "trade_type", "date").agg(F.sum("detail_total").alias("d"), F.sum("ref_total").alias("c")).collect()}
+    months = {(r.release_year, r.trade_type, r.date): (r.detail_total, r.ref_total)
+              for r in rel.reconciliation.where(F.col("ref_total").isNotNull()).collect()}
+    assert sums == months and len(months) > 0

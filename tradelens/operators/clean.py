@@ -79,12 +79,13 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
 
 
 def kept_line_values(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
-    """Release year, feed, month and value of every line that
+    """Release year, feed, month, chapter and value of every line that
     :func:`clean_lines` keeps, without the partner labels: the narrow input
-    of the monthly detail totals."""
+    of the detail totals that meet the control totals."""
     lines = selected_lines(members, detail_lines).where(
         F.col("hs_code").isNotNull() & (F.length("hs_code") <= F.col("width")))
-    return lines.select("release_year", "feed", month_from_ym("ym").alias("date"),
+    hs2 = F.substring(F.lpad("hs_code", F.col("width"), "0"), 1, 2)
+    return lines.select("release_year", "feed", month_from_ym("ym").alias("date"), hs2.alias("hs2"),
                         whole_dollars("value").alias("value_cad"))
 
 

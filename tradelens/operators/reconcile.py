@@ -93,3 +93,31 @@ def reconcile_summary(report: DataFrame) -> DataFrame:
     return sums.withColumn("gap_cad", gap).withColumn(
         "gap_pct", F.when(usable, F.col("gap_cad").cast("double") / F.col("ref_total") * 100.0)
     )
+
+
+def _flow(feed: F.Column) -> F.Column:
+    return F.when(feed == IMPORTS, F.lit("Import")).otherwise(F.lit("Export"))
+
+
+def reconcile_chapters(lines: DataFrame, members: DataFrame, control_lines: DataFrame) -> DataFrame:
+    """Where a monthly gap comes from: per release year, flow, month and
+    chapter, the detail total against the control total and the gap, for
+    releases that have a control member. ``lines`` are the kept detail lines
+    (:func:`~tradelens.operators.clean.kept_line_values`). Control chapters
+    arrive as unpadded integers and are padded to two digits; a side missing
+    for a chapter counts 0. Like the monthly report this is a union and one
+    aggregation, not a join."""
+    detail = lines.where(F.col("feed").isin(IMPORTS, TOTAL_EXPORTS)).select(
+        "release_year", _flow(F.col("feed")).alias("trade_type"), "date", "hs2",
+        F.col("value_cad").alias("detail_value"), F.lit(None).cast("bigint").alias("ref_value"))
+    ctl = control_lines.join(small(control_members(members)), ["archive", "member"]).select(
+        "release_year", "trade_type", month_from_ym("ym").alias("date"),
+        F.when(F.length("hs2") <= 2, F.lpad("hs2", 2, "0")).alias("hs2"),
+        F.lit(None).cast("bigint").alias("detail_value"), whole_dollars("value").alias("ref_value"))
+    controlled = small(control_members(members).select("release_year", "trade_type").distinct())
+    both = detail.unionByName(ctl).join(controlled, ["release_year", "trade_type"], "left_semi")
+    out = both.groupBy("release_year", "trade_type", "date", "hs2").agg(
+        F.coalesce(F.sum("detail_value"), F.lit(0)).cast("bigint").alias("detail_total"),
+        F.coalesce(F.sum("ref_value"), F.lit(0)).cast("bigint").alias("ref_total"),
+    )
+    return out.withColumn("gap_cad", (F.col("ref_total") - F.col("detail_total")).cast("bigint"))

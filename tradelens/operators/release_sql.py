@@ -278,3 +278,30 @@ FROM f LEFT JOIN product_names n ON n.code = f.hs_code
 ORDER BY f.total DESC, f.hs ASC
 LIMIT 100
 """
+
+
+RECONCILE_CHAPTERS_SQL = f"""
+WITH {SELECTED_LINES_CTE},
+controlled AS (SELECT DISTINCT release_year, trade_type FROM picked WHERE role = 'control'),
+detail AS (
+    SELECT release_year, CASE WHEN feed = 'imports' THEN 'Import' ELSE 'Export' END AS trade_type, date, hs2,
+           sum(value_cad) AS v
+    FROM clean WHERE feed IN ('imports', 'total_exports') GROUP BY ALL),
+control AS (
+    SELECT p.release_year, p.trade_type, {month_sql("c.ym")} AS date,
+           CASE WHEN length(c.hs2) <= 2 THEN lpad(c.hs2, 2, '0') END AS hs2,
+           sum({dollars_sql("c.value")}) AS v
+    FROM control_lines c JOIN picked p ON p.archive = c.archive AND p.member = c.member AND p.role = 'control'
+    GROUP BY ALL),
+matched AS (
+    SELECT coalesce(d.release_year, c.release_year) AS release_year,
+           coalesce(d.trade_type, c.trade_type) AS trade_type,
+           coalesce(d.date, c.date) AS date, coalesce(d.hs2, c.hs2) AS hs2,
+           CAST(coalesce(d.v, 0) AS BIGINT) AS detail_total, CAST(coalesce(c.v, 0) AS BIGINT) AS ref_total
+    FROM detail d FULL OUTER JOIN control c
+      ON d.release_year = c.release_year AND d.trade_type = c.trade_type
+     AND d.date IS NOT DISTINCT FROM c.date AND d.hs2 IS NOT DISTINCT FROM c.hs2)
+SELECT m.release_year, m.trade_type, m.date, m.hs2, m.detail_total, m.ref_total,
+       CAST(m.ref_total - m.detail_total AS BIGINT) AS gap_cad
+FROM matched m JOIN controlled k ON k.release_year = m.release_year AND k.trade_type = m.trade_type
+"""

@@ -91,6 +91,13 @@ def reconcile_summary(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.reconcile_summary(_release(Tables(spark, base)).reconciliation)
 
 
+def reconcile_chapters(spark: SparkSession, base: str) -> DataFrame:
+    """The control gap by release year, flow, month and chapter."""
+    t = Tables(spark, base)
+    lines = clean.kept_line_values(t.release_members, t.detail_lines)
+    return reconcile.reconcile_chapters(lines, t.release_members, t.control_lines)
+
+
 def ingest_release(spark: SparkSession, base: str) -> DataFrame:
     """Stage every release year and flow, write the reconciliation beside it,
     and return the staged facts as written."""

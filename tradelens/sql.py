@@ -24,6 +24,7 @@ def oracle_queries() -> dict[str, str]:
         "control_totals": release_sql.CONTROL_TOTALS_SQL,
         "reconcile_release": release_sql.RECONCILE_RELEASE_SQL,
         "reconcile_summary": release_sql.RECONCILE_SUMMARY_SQL,
+        "reconcile_chapters": release_sql.RECONCILE_CHAPTERS_SQL,
         "ingest_release": release_sql.INGEST_RELEASE_SQL,
         "top_products": release_sql.TOP_PRODUCTS_SQL,
         "scan_facts": merge_sql.SCAN_FACTS_SQL,
