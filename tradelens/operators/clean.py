@@ -84,9 +84,9 @@ def kept_line_values(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
     of the detail totals that meet the control totals."""
     lines = selected_lines(members, detail_lines).where(
         F.col("hs_code").isNotNull() & (F.length("hs_code") <= F.col("width")))
-    hs2 = F.substring(F.lpad("hs_code", F.col("width"), "0"), 1, 2)
-    return lines.select("release_year", "feed", month_from_ym("ym").alias("date"), hs2.alias("hs2"),
-                        whole_dollars("value").alias("value_cad"))
+    padded = F.lpad("hs_code", F.col("width"), "0")
+    return lines.select("release_year", "feed", month_from_ym("ym").alias("date"), padded.alias("hs_code"),
+                        F.substring(padded, 1, 2).alias("hs2"), whole_dollars("value").alias("value_cad"))
 
 
 def rejected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:

@@ -269,7 +269,8 @@ def format_product_code(code) -> F.Column:
 
 def top_products(clean: DataFrame, product_names: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` product codes with the largest import plus export value in
-    the release detail (domestic lines excluded), formatted and named."""
+    the release detail (domestic lines excluded), formatted and named.
+    ``clean`` needs only feed, padded ``hs_code`` and value of kept lines."""
     rows = clean.where(F.col("feed").isin("imports", "total_exports")).withColumn(
         "trade_type", F.when(F.col("feed") == "imports", F.lit(IMPORT)).otherwise(F.lit(EXPORT))
     )

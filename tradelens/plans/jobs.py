@@ -230,7 +230,7 @@ def hs2_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def top_products(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reports.top_products(_release(t).clean, t.product_names)
+    return reports.top_products(clean.kept_line_values(t.release_members, t.detail_lines), t.product_names)
 
 
 def period_totals(spark: SparkSession, base: str) -> DataFrame:
