@@ -39,3 +39,16 @@ def test_years_to_refresh(spark):
 
 def test_months_present_on_empty_store(spark):
     assert coverage.months_present(_facts(spark, [])).count() == 0
+
+
+def test_store_without_province_column(spark, scratch):
+    import os
+
+    from tradelens.plans import jobs
+
+    facts = spark.createDataFrame([("2019-03", "Export", "01", "BR", "Brazil", 1)],
+                                  "date string, trade_type string, hs2 string, country_code string, "
+                                  "country_name string, value_cad bigint")
+    facts.write.parquet(os.path.join(scratch, "fact_store.parquet"))
+    assert jobs.years_without_province(spark, scratch).count() == 0
+    assert {r.year for r in jobs.years_to_refresh(spark, scratch).collect()} >= {2026}

@@ -116,11 +116,13 @@ def months_present(spark: SparkSession, base: str) -> DataFrame:
 
 
 def years_without_province(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.years_without_province(_facts(Tables(spark, base)))
+    """Read with the store's own columns: a store without a province column
+    has no such years."""
+    return coverage.years_without_province(Tables(spark, base).as_stored("fact_store"))
 
 
 def years_to_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.years_to_refresh(_facts(Tables(spark, base)), 2018, DEFAULT_AS_OF, False)
+    return coverage.years_to_refresh(Tables(spark, base).as_stored("fact_store"), 2018, DEFAULT_AS_OF, False)
 
 
 def coerce_batch_values(spark: SparkSession, base: str) -> DataFrame:

@@ -43,6 +43,17 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.path(name), TABLES[name])
 
+    def as_stored(self, name: str) -> DataFrame:
+        return read_as_stored(self.spark, self.path(name), TABLES[name])
+
+
+def read_as_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet dataset with the columns it actually holds (read from the
+    file footers), for checks that depend on whether a column exists."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
 
 def scan_facts(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """The accumulated fact table with its declared schema, optionally a
