@@ -19,7 +19,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.frames import SMALL_BYTES
+from tradelens.llm.frames import SMALL_BYTES, without
 from tradelens.session import cut_lineage, small
 
 WINDOW_WORDS = 10
@@ -94,15 +94,10 @@ def window_matches(postings: DataFrame, windows: DataFrame, slack: int = 0, shar
     return whole.union(found.where("size <= 2").select("row", "start", "window"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, slack: int = 0, share: float = 1.0, id_column: str = "doc_id",
-                  text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """For every document row: the id, ``n_words``, ``n_hit`` (words inside a
-    benchmark window that occurs in the document) and ``items``, the ids of the
-    items with such windows, sorted as strings.
-
-    A null or blank text has no words and no hits; null or blank items match
-    nothing. Repeated rows each get a result. Other columns are left out.
-    """
+def _hits(docs: DataFrame, benchmark: DataFrame, size: int, slack: int, share: float, id_column: str, text_column: str,
+          item_column: str, item_text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The index's list of documents and, for those with matches, ``row``,
+    ``n_hit`` and ``items``."""
     windows = cut_lineage(benchmark_windows(benchmark, size, item_column, item_text_column), "benchmark-windows")
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     # Numbered over one sorted list: the benchmark's words, not the corpus's.
@@ -122,7 +117,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     owners = numbered.join(windows, "window").select(F.col("number").alias("window"), "item_id")
     items = matches.select("row", "window").distinct().join(small(cut_lineage(owners, "window-items")), "window")
     items = items.groupBy("row").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    facts = cut_lineage(covered.join(items, "row"), "hits")
+    return rows, cut_lineage(covered.join(items, "row"), "hits")
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, slack: int = 0, share: float = 1.0, id_column: str = "doc_id",
+                  text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """For every document row: the id, ``n_words``, ``n_hit`` (words inside a
+    benchmark window that occurs in the document) and ``items``, the ids of the
+    items with such windows, sorted as strings.
+
+    A null or blank text has no words and no hits; null or blank items match
+    nothing. Repeated rows each get a result. Other columns are left out.
+    """
+    rows, facts = _hits(docs, benchmark, size, slack, share, id_column, text_column, item_column, item_text_column)
     out = rows.join(small(facts, SMALL_BYTES), "row", "left")
     return out.select(F.col("id").alias(id_column), F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                       F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a window of any item."""
+    keyed = docs.select(F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(F.col(text_column).cast("string")).alias("text_hash")).alias("key"),
+                        F.col(text_column).alias("text"))
+    rows, facts = _hits(keyed, benchmark, WINDOW_WORDS, 0, 1.0, "key", "text", "item_id", "text")
+    hit = rows.join(small(facts.select("row"), SMALL_BYTES), "row", "left_semi")
+    return without(docs, hit.select("id.*").distinct(), id_column, text_column)

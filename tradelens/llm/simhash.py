@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import components
-from tradelens.llm.frames import SMALL_BYTES, identified
+from tradelens.llm.frames import identified, match_rows
 from tradelens.llm.words import text_groups
-from tradelens.session import cut_lineage, small
+from tradelens.session import cut_lineage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -221,15 +221,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     order = F.struct(F.col("id").isNull().alias("none"), "id", "text_hash")
     stays = groups.groupBy("component").agg(F.min(order).alias("stays"))
     rows = groups.groupBy("component", "id", "text_hash").agg(F.count("*").alias("copies")).join(stays, "component")
-    rows = cut_lineage(rows.select(F.col("id").alias("own_id"), F.col("text_hash").alias("own_hash"), "copies", (order == F.col("stays")).alias("kept")), "decisions")
-    text_hash = F.xxhash64(F.col(text_column).cast("string"))
-
-    def chosen(facts: DataFrame, how: str) -> DataFrame:
-        same = docs[id_column].cast("long").eqNullSafe(facts["own_id"]) & (text_hash == facts["own_hash"])
-        return docs.join(small(facts.select("own_id", "own_hash"), SMALL_BYTES), same, how)
-
-    out = chosen(rows.where("not kept or copies > 1"), "left_anti")
+    rows = cut_lineage(rows.select("id", "text_hash", "copies", (order == F.col("stays")).alias("kept")), "decisions")
+    out = match_rows(docs, rows.where("not kept or copies > 1"), "left_anti", id_column, text_column)
     repeated = rows.where("kept and copies > 1")
     if repeated.isEmpty():
         return out
-    return out.union(chosen(repeated, "left_semi").dropDuplicates([id_column, text_column]))
+    return out.union(match_rows(docs, repeated, "left_semi", id_column, text_column).dropDuplicates([id_column, text_column]))

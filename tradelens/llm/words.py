@@ -56,9 +56,10 @@ def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
         at = end
 
 
-def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of a UTF-8 text, in order: its hash and its first byte."""
-    hashes, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+def hash_words(text: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """For each word of a UTF-8 text, in order: its first byte and its hash,
+    then for each length in ``prefixes`` the hash of its first bytes."""
+    out = [[np.empty(0, np.int64)]] + [[np.empty(0, np.uint64)] for _ in range(1 + len(prefixes))]
     for at, piece in _pieces(text):
         data = np.frombuffer(piece, np.uint8)
         space = np.ones(len(data) + 2, bool)
@@ -68,9 +69,12 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         up, down = _power_pair(_BYTE_BASE, len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
-        firsts.append(starts + at)
-    return np.concatenate(hashes), np.concatenate(firsts)
+        before, scale = sums[starts], down[starts]
+        out[0].append(starts + at)
+        out[1].append(mix((sums[ends] - before) * scale))
+        for hashes, length in zip(out[2:], prefixes):
+            hashes.append(mix((sums[np.minimum(ends, starts + length)] - before) * scale))
+    return tuple(np.concatenate(x) for x in out)
 
 
 def text_groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -92,7 +96,7 @@ class Words:
     the words from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     def __init__(self, texts: list[bytes]):
-        self.hashes, firsts = hash_words(b"\n".join(texts))
+        firsts, self.hashes = hash_words(b"\n".join(texts))
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
         self.offsets = np.searchsorted(firsts, bounds)
         self._sums: dict[int, np.ndarray] = {}
