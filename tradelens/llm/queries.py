@@ -46,7 +46,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     document's tokens are, with a checksum."""
     path = work_dir(spark, "tokens")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _vocabulary("word_bpe_49k.json"), end_id=2)
-    return token_files.read_token_files(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+    return token_files.read_token_files(spark, path, with_tokens=False).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

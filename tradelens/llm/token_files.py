@@ -13,7 +13,9 @@ from __future__ import annotations
 import string
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from tradelens.llm.words import text_groups
 BLOCK_IDS = 256
 PACKED_SHARE = 0.9  # share of a block's ids that must fit the packed width
 SEGMENT_IDS = 1 << 18
-CACHED_WORDS = 400_000
+_PACKED = int(BLOCK_IDS * PACKED_SHARE) - 1
+CACHED_WORDS = 600_000
 
 SEGMENT = ("part int, start long, n_ids int, ids array<long>, lengths array<int>, "
            "block_starts array<int>, bases array<int>, widths array<tinyint>, data binary")
@@ -40,7 +43,7 @@ def pack(ids: np.ndarray) -> dict:
     values = padded.reshape(-1, BLOCK_IDS).astype(np.uint32)
     bases = values.min(axis=1) if blocks else np.empty(0, np.uint32)
     values = values - bases[:, None]
-    fits = np.sort(values, axis=1)[:, int(BLOCK_IDS * PACKED_SHARE) - 1] if blocks else bases
+    fits = np.partition(values, _PACKED, axis=1)[:, _PACKED] if blocks else bases
     widths = np.ceil(np.log2(fits.astype(np.float64) + 1)).astype(np.int64)
     packed: list[bytes] = [b""] * blocks
     for width in np.unique(widths):
@@ -86,6 +89,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.piece = lru_cache(CACHED_WORDS)(self._piece)  # words share their letters: "End", "end," and "end"
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         # Byte-level vocabularies write each byte as a printable character.
@@ -93,8 +97,9 @@ class WordEncoder:
         others = [b for b in range(256) if b not in printable]
         self.characters = {b: 256 + i for i, b in enumerate(others)}
 
-    def _letters(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+    def _piece(self, text: str) -> bytes:
+        tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.characters))
+        return array("I", [t.id for t in tokens]).tobytes()
 
     def _encode(self, word: bytes) -> bytes:
         text = word.decode()
@@ -104,10 +109,8 @@ class WordEncoder:
         lowered = letters.lower()
         if letters.isalpha() and lowered.isalpha() and plain:
             tail = text[len(letters):]
-            ids = self._letters(lowered) + ([t.id for t in self.model.tokenize(tail)] if tail else [])
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return self.piece(lowered) + self.piece(tail) if tail else self.piece(lowered)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit integers."""
@@ -174,24 +177,29 @@ def _segment_ids(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
         yield row, unpack(row["n_ids"].as_py(), *arrays, row["data"].as_py())
 
 
-def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, ids in _segment_ids(batch):
-            lengths = np.asarray(row["lengths"].values).astype(np.int64)
-            starts, data = np.cumsum(lengths) - lengths, ids.astype("<u4")
-            sums = [zlib.crc32(data[a : a + n]) for a, n in zip(starts, lengths)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([row["part"].as_py()] * len(lengths), pa.int32()), row["ids"].values, pa.array(starts + row["start"].as_py()),
-                pa.array(lengths), pa.array(sums, pa.int64()), pa.array(np.split(ids.view(np.int32), starts[1:]), pa.list_(pa.int32())),
-            ], ["part", "id", "start", "n_tokens", "ids_crc32", "tokens"])
+def _read_documents(with_tokens: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, ids in _segment_ids(batch):
+                lengths = np.asarray(row["lengths"].values).astype(np.int64)
+                starts, data = np.cumsum(lengths) - lengths, ids.astype("<u4")
+                sums = [zlib.crc32(data[a : a + n]) for a, n in zip(starts, lengths)]
+                columns = {"part": pa.array([row["part"].as_py()] * len(lengths), pa.int32()), "id": row["ids"].values,
+                           "start": pa.array(starts + row["start"].as_py()), "n_tokens": pa.array(lengths), "ids_crc32": pa.array(sums, pa.int64())}
+                if with_tokens:
+                    columns["tokens"] = pa.array(np.split(ids.view(np.int32), starts[1:]), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return run
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, with_tokens: bool = True) -> DataFrame:
     """The documents in the files: ``id``, ``start`` (tokens of all documents
     before it), ``n_tokens``, ``ids_crc32`` (of the ids as little-endian 32-bit
-    integers) and ``tokens``."""
+    integers) and, if wanted, ``tokens``. All ids are decoded either way."""
     segments = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each written part
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    docs = segments.mapInArrow(_read_documents, "part int, id long, start long, n_tokens long, ids_crc32 long, tokens array<int>")
-    return docs.join(parts, "part").select("id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32", "tokens")
+    schema = "part int, id long, start long, n_tokens long, ids_crc32 long" + ", tokens array<int>" * with_tokens
+    docs = segments.mapInArrow(_read_documents(with_tokens), schema)
+    return docs.join(parts, "part").withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset")
