@@ -28,6 +28,7 @@ from tradelens.session import cut_lineage
 # Training rows are a random sample of so many documents of either kind, so the
 # scorer trains in bounded memory. Everything else covers all documents.
 TRAINING_ROWS = 10_000
+UNSURE = 0.2  # documents whose probability is this close to one half teach nothing
 
 # Common English insults.
 INSULTS = frozenset(b"bastard clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron morons pathetic scum scumbag stupid "
@@ -69,14 +70,18 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass
 class LabelModel:
     """What the labellers say of documents to drop and to keep: for each
-    labeller, the probability of each of its outcomes, given either."""
+    labeller, the probability that it says keep (0) or drop (1), given either.
+    A labeller without a say (-1) is no evidence: a rule that does not fire has
+    found nothing wrong of its own kind, no more."""
 
     prior: float
     outcomes: np.ndarray  # labeller, outcome, (keep, drop)
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The probability that a document should go, for rows of outcomes."""
-        log = np.log([1 - self.prior, self.prior]) + sum(np.log(self.outcomes[i, patterns[:, i]]) for i in range(patterns.shape[1]))
+        log = np.tile(np.log([1 - self.prior, self.prior]), (len(patterns), 1))
+        for says, outcomes in zip(patterns.T, self.outcomes):
+            log += np.where(says[:, None] < 0, 0, np.log(outcomes[np.maximum(says, 0)]))
         return 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -50, 50)))
 
 
@@ -85,14 +90,11 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
     number of documents with each. It starts from the belief that a labeller
     which objects (outcome 1) is more often right than wrong."""
     drop = np.where((patterns == 1).any(axis=1), 0.9, 0.05)
-    n_outcomes = int(patterns.max(initial=0)) + 1
     for _ in range(rounds):
         weights = np.stack([(1 - drop) * counts, drop * counts], 1)
-        outcomes = np.empty((patterns.shape[1], n_outcomes, 2))
-        for i in range(patterns.shape[1]):
-            for outcome in range(n_outcomes):
-                outcomes[i, outcome] = weights[patterns[:, i] == outcome].sum(axis=0) + 0.1
-        model = LabelModel(float(np.clip(weights[:, 1].sum() / weights.sum(), 1e-6, 1 - 1e-6)), outcomes / outcomes.sum(axis=1, keepdims=True))
+        total = weights.sum(axis=0)
+        outcomes = np.array([[(weights[says == outcome].sum(axis=0) + 0.1) / (total + 0.2) for outcome in (0, 1)] for says in patterns.T])
+        model = LabelModel(float(np.clip(total[1] / total.sum(), 1e-6, 1 - 1e-6)), outcomes)
         drop = model.posterior(patterns)
     return model
 
@@ -181,14 +183,17 @@ def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROW
     ``reviews``, with ``id`` and ``drop``: what reviewers say of some of them."""
     votes = docs.mapInArrow(_votes, "id long, text_hash long, rules long")
     reviews = reviews.where("id is not null").groupBy("id").agg(F.max(F.col("drop").cast("int")).alias("review"))
-    votes = votes.join(reviews, "id", "left").withColumn("review", F.coalesce("review", F.lit(2)))  # 2: has no say
+    votes = votes.join(reviews, "id", "left").withColumn("review", F.coalesce("review", F.lit(-1)))
     votes = cut_lineage(votes, "votes")
     patterns = votes.groupBy("rules", "review").count().collect()  # at most 96
     if not patterns:
         return fit_scorer([], np.empty(0))
-    outcomes = np.array([[*(p["rules"] >> i & 1 for i in range(len(RULES))), p["review"]] for p in patterns])
+    outcomes = np.array([[*(1 if p["rules"] >> i & 1 else -1 for i in range(len(RULES))), p["review"]] for p in patterns])
     posterior = fit_label_model(outcomes, np.array([p["count"] for p in patterns], float)).posterior(outcomes)
-    said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if p["rules"] or p["review"] != 2]
+    said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if (p["rules"] or p["review"] >= 0) and abs(d - 0.5) > UNSURE]
+    # Reviewed documents show the mix of faults as it is; the rules see only their own.
+    said = [row for row in said if row[1] >= 0] or said
+    said = [(rules, review, 0.98 if drop > 0.5 else 0.02) for rules, review, drop in said]
     if not said:
         return fit_scorer([], np.empty(0))
     labels = F.broadcast(votes.sparkSession.createDataFrame(said, "rules long, review int, drop double"))
