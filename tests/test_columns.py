@@ -50,3 +50,9 @@ def test_capitalized(spark):
 
 def test_release_year(spark):
     assert _one(spark, c.release_year, ["trade_imp_2025.zip", "readme"]) == [2025, None]
+
+
+def test_exponents_truncate_exactly(spark):
+    cases = {"1.9999999999e0": 1, "-1.9999999999e0": -1, "1.5e3": 1500, "12345e-2": 123, "9e-1": 0, "0e99": 0, "1e99": 0, "1.2345678901234567e16": 12345678901234567}
+    rows = spark.createDataFrame([(k,) for k in cases], "v string").select("v", c.whole_dollars("v")).collect()
+    assert {r[0]: r[1] for r in rows} == cases

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators import clean, reconcile
@@ -166,3 +167,15 @@ def test_chapter_reconciliation_adds_up_to_months(spark, small_dir):
     months = {(r.release_year, r.trade_type, r.date): (r.detail_total, r.ref_total)
               for r in rel.reconciliation.where(F.col("ref_total").isNotNull()).collect()}
     assert sums == months and len(months) > 0
+
+
+def test_archive_without_detail_member_is_reported(spark, small_dir, scratch):
+    from tradelens.plans.ingest import IncompleteRelease, Release, ingest_release_job, read_staged
+    from tradelens.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    members = t.release_members.where("not (archive = 'trade_imp_2025.zip' and member like 'TRDF014_%')")
+    with pytest.raises(IncompleteRelease, match="trade_imp_2025.zip"):
+        ingest_release_job(Release(members, t.detail_lines, t.control_lines, t.country_lines), f"{scratch}/out")
+    batches = {tuple(r) for r in read_staged(spark, f"{scratch}/out/staged").select("release_year", "trade_type").distinct().collect()}
+    assert (2025, "Import") not in batches and {(2025, "Export"), (2024, "Import")} <= batches

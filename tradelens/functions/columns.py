@@ -29,6 +29,18 @@ def strip(c: str | Column) -> Column:
     return F.regexp_replace(col(c), _EDGE_SPACE, "")
 
 
+def _scientific(text: Column) -> Column:
+    """The integer part of a number with an exponent, from its digits: those
+    before the decimal point once the exponent has moved it."""
+    part = lambda i: F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)$", i)
+    before = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    digits = F.concat(part(2), part(3))
+    # Forty digits are more than any whole number holds here; the cast then gives null.
+    kept = F.rpad(F.substring(digits, F.lit(1), before), F.least(before, F.lit(40)), "0")
+    kept = F.when(F.ltrim(digits, F.lit("0")) == "", F.lit("0")).otherwise(kept)
+    return F.when(before <= 0, F.lit(0).cast("bigint")).otherwise(F.concat(part(1), kept).try_cast("bigint"))
+
+
 def whole_dollars(c: str | Column) -> Column:
     """Text to whole dollars: a decimal number truncates toward zero;
     blank, junk or null gives 0."""
@@ -38,8 +50,7 @@ def whole_dollars(c: str | Column) -> Column:
     # Without an exponent the integer part is the truncated value; this avoids
     # rounding at a fixed decimal scale.
     integer_part = F.regexp_extract(text, r"^([+-]?\d*)", 1).try_cast("bigint")
-    scientific = text.try_cast("decimal(38,8)").try_cast("bigint")
-    value = F.when(text.rlike("[eE]"), scientific).otherwise(integer_part)
+    value = F.when(text.rlike("[eE]"), _scientific(text)).otherwise(integer_part)
     return F.coalesce(plain, F.when(valid, value), F.lit(0).cast("bigint"))
 
 

@@ -149,7 +149,8 @@ def fit_and_forecast(y: np.ndarray, origins: np.ndarray, horizons: np.ndarray,
                 np.exp(mean - Z80 * se), np.exp(mean + Z80 * se),
                 np.exp(mean - Z95 * se), np.exp(mean + Z95 * se),
             ])
-            if np.all(np.isfinite(res)) and np.isfinite(sigma2):
+            # Bands beyond whole numbers of 64 bits are no forecast either.
+            if np.all(np.isfinite(res)) and res.max() < 2.0**62 and np.isfinite(sigma2):
                 out[i] = (res, params[lane].copy(), sigma2)
         return out
 

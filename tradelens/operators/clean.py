@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import EXPORT, IMPORT, month_from_ym, whole_dollars
-from tradelens.session import small, spread
-from tradelens.sources.release import selected_members, year_country_names
+from tradelens.functions.columns import EXPORT, IMPORT, month_from_ym, release_year, whole_dollars
+from tradelens.session import small
+from tradelens.sources.release import RELEASE_ROLES, archive_kind, selected_members, year_country_names
 
 IMPORTS, TOTAL_EXPORTS, DOMESTIC_EXPORTS = "imports", "total_exports", "domestic_exports"
 
@@ -33,6 +33,16 @@ def detail_members(members: DataFrame) -> DataFrame:
     )
 
 
+def missing_detail(members: DataFrame) -> DataFrame:
+    """Archives of a detail feed that hold no detail member: ``archive``,
+    ``release_year`` and ``trade_type``, the flow that they leave incomplete."""
+    archives = members.select("archive").distinct().withColumn("kind", archive_kind("archive")).where(
+        F.col("kind").isin([r.kind for r in RELEASE_ROLES if r.role == "detail"]))
+    missing = archives.join(small(detail_members(members)), "archive", "left_anti")
+    trade_type = F.when(F.col("kind") == "trade_imp", IMPORT).otherwise(EXPORT)
+    return missing.select("archive", release_year("archive").alias("release_year"), trade_type.alias("trade_type"))
+
+
 def selected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
     """Lines of the selected detail members only (stale and decoy members
     never contribute), with their release year, feed and code width."""
@@ -55,7 +65,7 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
     lookup or an ``Other (<code>)`` bucket; province with ``nan``/``<NA>``
     as null (always null for total exports); value in whole dollars.
     """
-    lines = spread(selected_lines(members, detail_lines), source=detail_lines)
+    lines = selected_lines(members, detail_lines)
     code = F.when(F.length("hs_code") <= F.col("width"), F.lpad("hs_code", F.col("width"), "0"))
     lines = lines.withColumn("hs_padded", code).where(F.col("hs_padded").isNotNull())
     province = F.when(F.col("feed") == TOTAL_EXPORTS, F.lit(None).cast("string")).otherwise(

@@ -51,18 +51,34 @@ class Release:
         return reconcile.reconcile_release(detail, self.control, self.members)
 
 
+class IncompleteRelease(RuntimeError):
+    """Some archives held no detail member. The other batches were written."""
+
+
 def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     """Write the staged batches and the reconciliation report under ``out``.
 
+    A release year and flow for which an archive lacks its detail member is
+    left out, so that no partial year replaces a whole one. Such archives are
+    listed in ``errors`` under ``out``, and once everything else is written
+    :class:`IncompleteRelease` is raised.
+
     The staged facts are one aggregation of the cleaned lines' contributions
     (no intermediate rollup: it would be nearly as large as the lines). The
     report sums the same lines per month from a second, column-pruned scan,
     which costs less than writing and re-reading an intermediate table.
     """
     facts = clean.ingest_facts(release.clean, release.members)
+    errors = clean.missing_detail(release.members)
+    failed = errors.collect()  # a few archives a year
+    if failed:
+        facts = facts.join(errors.select("release_year", "trade_type").distinct(), ["release_year", "trade_type"], "left_anti")
     staged, report_path = f"{out}/staged", f"{out}/reconciliation"
     write_staged_batches(facts.select(*STAGED_COLUMNS), staged)
     write_reconciliation(release.reconciliation, report_path)
+    if failed:
+        errors.write.parquet(f"{out}/errors")
+        raise IncompleteRelease("no detail member in " + ", ".join(sorted(r.archive for r in failed)))
     return {"staged": staged, "reconciliation": report_path}
 
 

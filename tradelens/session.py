@@ -110,25 +110,3 @@ def small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     statistics, so it launches no job."""
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
-
-
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Give a thin scan (fewer input partitions than task slots, e.g. a file
-    with few row groups) one partition per slot before per-row work. Large
-    inputs already split into many partitions and pass through unchanged.
-
-    ``source`` is the plain scan feeding ``df``; probing it plans only the
-    file listing, whereas probing a plan with broadcast joins would run them.
-    Rows are hashed on their position in the scan: stable when a task is
-    retried (scan order is fixed), free of the sort a round-robin split needs,
-    and even when many rows are exact copies of one another.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    probe = df if source is None else source
-    try:
-        thin = probe.rdd.getNumPartitions() < slots
-    except AttributeError:
-        thin = False
-    if not thin:
-        return df
-    return df.repartition(slots, F.monotonically_increasing_id())
