@@ -115,10 +115,34 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for at, texts in text_groups(batch.column("text")):
             found, owner = features(texts)
-            order = np.argsort(owner, kind="stable")
-            parts = np.split(found[order], np.searchsorted(owner[order], np.arange(1, len(texts))))
-            rows = [np.unique(part).astype("<u4").tobytes() for part in parts]
-            yield pa.RecordBatch.from_arrays([batch.column("drop").slice(at, len(texts)), pa.array(rows, pa.binary())], ["drop", "features"])
+            pairs = np.unique(owner.astype(np.uint64) << np.uint64(32) | found)  # a feature counts once a text
+            ends = np.searchsorted(pairs >> np.uint64(32), np.arange(len(texts) + 1, dtype=np.uint64))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("drop").slice(at, len(texts)), lists], ["drop", "features"])
+
+
+def telling_features(rows: DataFrame, n: int, n_bad: int) -> np.ndarray:
+    """The features whose share differs clearly (by four standard errors)
+    between the ``n_bad`` documents to drop and the others of ``n``, sorted.
+    Spark counts them, as the words of long texts can be many."""
+    seen = rows.select(F.explode("features").alias("feature"), (F.col("drop") > 0.5).cast("int").alias("bad"))
+    seen = seen.groupBy("feature").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    rate = (F.col("n") + 1) / (n + 2)
+    error = F.sqrt(rate * (1 - rate) * (1 / n_bad + 1 / (n - n_bad)))
+    clear = seen.where(F.abs(F.col("bad") / n_bad - (F.col("n") - F.col("bad")) / (n - n_bad)) > 4 * error)
+    return np.sort(np.array([r.feature for r in clear.select("feature").collect()], np.uint64))
+
+
+def _columns(keys):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.append(keys.value.astype(np.int64), -1)  # no feature is negative
+        for batch in batches:
+            found = [np.asarray(r.values, np.int64) for r in batch.column("features")]
+            places = [np.searchsorted(known[:-1], f) for f in found]
+            rows = [at[known[at] == f] for at, f in zip(places, found)]
+            yield pa.RecordBatch.from_arrays([batch.column("drop"), pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())], ["drop", "columns"])
+
+    return run
 
 
 @dataclass
@@ -141,22 +165,19 @@ class LinearScorer:
         return out
 
 
-def fit_scorer(rows: list[np.ndarray], drop: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
-    """Logistic regression on the features whose share differs clearly (by four
-    standard errors) between documents to drop and to keep, by gradient descent
-    with a step size for each feature. Both kinds weigh the same in total."""
+def constant_scorer(drop: bool) -> LinearScorer:
+    """Says the same of every text, where nothing tells documents apart."""
+    return LinearScorer(np.empty(0, np.uint64), np.empty(0), 5.0 if drop else -5.0)
+
+
+def fit_scorer(keys: np.ndarray, rows: list[np.ndarray], drop: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
+    """Logistic regression on the features ``keys``, of which each row lists
+    the positions that it has, by gradient descent with a step size for each
+    feature. Documents to drop and to keep weigh the same in total."""
     bad = drop > 0.5
-    if bad.all() or not bad.any():
-        return LinearScorer(np.empty(0, np.uint64), np.empty(0), 5.0 if len(rows) and bad.all() else -5.0)
-    keys, column = np.unique(np.concatenate(rows), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    seen, seen_bad = np.bincount(column), np.bincount(column, bad[owner])
     n, n_bad = len(rows), bad.sum()
-    rate = (seen + 1) / (n + 2)
-    error = np.sqrt(rate * (1 - rate) * (1 / n_bad + 1 / (n - n_bad)))
-    clear = np.abs(seen_bad / n_bad - (seen - seen_bad) / (n - n_bad)) > 4 * error
-    number, keep = np.cumsum(clear) - 1, clear[column]
-    keys, column, owner = keys[clear], number[column[keep]], owner[keep]
+    column = np.concatenate(rows).astype(np.int32)
+    owner = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rows])
     share = np.where(bad, 0.5 / n_bad, 0.5 / (n - n_bad))
     weights, squares = np.zeros(len(keys) + 1), np.full(len(keys) + 1, 1e-12)  # the last one is the constant
     for _ in range(rounds):
@@ -165,7 +186,7 @@ def fit_scorer(rows: list[np.ndarray], drop: np.ndarray, rounds: int = 300, pena
         gradient = np.append(np.bincount(column, error[owner], len(keys)), error.sum()) + penalty * weights
         squares += gradient**2
         weights -= 0.2 * gradient / np.sqrt(squares)
-    return LinearScorer(keys.astype(np.uint64), weights[:-1], float(weights[-1]))
+    return LinearScorer(keys, weights[:-1], float(weights[-1]))
 
 
 def _scored(scorer):
@@ -187,7 +208,7 @@ def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROW
     votes = cut_lineage(votes, "votes")
     patterns = votes.groupBy("rules", "review").count().collect()  # at most 96
     if not patterns:
-        return fit_scorer([], np.empty(0))
+        return constant_scorer(drop=False)
     outcomes = np.array([[*(1 if p["rules"] >> i & 1 else -1 for i in range(len(RULES))), p["review"]] for p in patterns])
     posterior = fit_label_model(outcomes, np.array([p["count"] for p in patterns], float)).posterior(outcomes)
     said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if (p["rules"] or p["review"] >= 0) and abs(d - 0.5) > UNSURE]
@@ -195,15 +216,22 @@ def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROW
     said = [row for row in said if row[1] >= 0] or said
     said = [(rules, review, 0.98 if drop > 0.5 else 0.02) for rules, review, drop in said]
     if not said:
-        return fit_scorer([], np.empty(0))
+        return constant_scorer(drop=False)
     labels = F.broadcast(votes.sparkSession.createDataFrame(said, "rules long, review int, drop double"))
     labelled = votes.join(labels, ["rules", "review"]).select("id", "text_hash", "drop").distinct()
     order = F.xxhash64(F.lit(7), "id", "text_hash")
     sample = labelled.where("drop > 0.5").orderBy(order).limit(training_rows).union(labelled.where("drop <= 0.5").orderBy(order).limit(training_rows))
     sample = cut_lineage(sample, "training-rows")
-    rows = join_on_identity(docs, sample, "inner").select("text", "drop").mapInArrow(_training_features, "drop double, features binary").collect()
-    rows.sort(key=lambda r: r["features"])  # the same order in every run
-    return fit_scorer([np.frombuffer(r["features"], "<u4") for r in rows], np.array([r["drop"] for r in rows]))
+    rows = join_on_identity(docs, sample, "inner").select("text", "drop").mapInArrow(_training_features, "drop double, features array<long>")
+    rows = cut_lineage(rows, "training-features")
+    n, n_bad = rows.agg(F.count("*"), F.count(F.when(F.col("drop") > 0.5, 1))).first()
+    if n_bad in (0, n):
+        return constant_scorer(drop=n_bad > 0)
+    keys = telling_features(rows, n, n_bad)
+    shared = rows.sparkSession.sparkContext.broadcast(keys)
+    found = rows.mapInArrow(_columns(shared), "drop double, columns binary").collect()
+    found.sort(key=lambda r: (r["columns"], r["drop"]))  # the same order in every run
+    return fit_scorer(keys, [np.frombuffer(r["columns"], "<u4") for r in found], np.array([r["drop"] for r in found]))
 
 
 def quality_scores(docs: DataFrame, reviews: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
