@@ -71,3 +71,12 @@ def test_non_positive_values_fail_only_later_windows():
     y[70] = 0.0
     res = sarima.forecast_origins(y, np.array([60, 69, 70, 80]), np.array([6, 1, 6, 6]), ar=False)
     assert res[0] is not None and res[1] is not None and res[2] is None and res[3] is None
+
+
+def test_missing_month_is_skipped():
+    y = _airline(89, -0.3, -0.5, seed=5)
+    whole = sarima.forecast_origins(y, np.array([80]), np.array([6]), ar=False)[0]
+    y[40] = np.nan
+    gap = sarima.forecast_origins(y, np.array([39, 40, 80]), np.array([6, 6, 6]), ar=False)
+    assert all(r is not None for r in gap)
+    assert np.allclose(gap[2][:, 0], whole[:, 0], rtol=0.15)

@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     python -m tradelens ingest   --tables DIR --out DIR
+    python -m tradelens refresh  --tables DIR --store DIR --out DIR [--staging DIR]
     python -m tradelens merge    --tables DIR --store DIR [--staging DIR]
     python -m tradelens publish  --store DIR  --tables DIR --out DIR
     python -m tradelens forecast --store DIR  --out DIR
@@ -24,6 +25,7 @@ from tradelens.plans import jobs
 from tradelens.plans.forecasting import ForecastRun, write_forecast_report
 from tradelens.plans.ingest import Release, ingest_release_job
 from tradelens.plans.publish import publish_datasets
+from tradelens.plans.refresh import refresh_store
 from tradelens.schema import FACT_COLUMNS
 from tradelens.sources.store import create_store, merge_into_store, read_store
 from tradelens.sources.tables import Tables, _exists
@@ -36,7 +38,7 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tradelens")
-    p.add_argument("job", choices=["ingest", "merge", "publish", "forecast", "stream", "show"])
+    p.add_argument("job", choices=["ingest", "refresh", "merge", "publish", "forecast", "stream", "show"])
     p.add_argument("query", nargs="?")
     p.add_argument("--tables")
     p.add_argument("--store")
@@ -51,6 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     if a.job == "ingest":
         t = Tables(spark, a.tables)
         print(ingest_release_job(Release(t.release_members, t.detail_lines, t.control_lines, t.country_lines), a.out))
+    elif a.job == "refresh":
+        t = Tables(spark, a.tables)
+        release = Release(t.release_members, t.detail_lines, t.control_lines, t.country_lines)
+        print(refresh_store(spark, release, a.store, a.out, a.staging or f"{a.store.rstrip('/')}_staging"))
     elif a.job == "merge":
         t = Tables(spark, a.tables)
         if not _exists(spark, a.store):

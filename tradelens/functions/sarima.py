@@ -14,6 +14,9 @@ optimum by a pattern search that is vectorized across origins.
 
 Parameters are kept in ``[-0.99, 0.99]`` (stationary and invertible). A
 window with a non-positive value, or any non-finite result, is a failed fit.
+
+A missing month (nan) is no observation: it takes the value that the months
+before it lead to, so it adds no residual, and later windows can be fitted.
 """
 
 from __future__ import annotations
@@ -34,6 +37,16 @@ def _differenced(z: np.ndarray) -> np.ndarray:
     return w
 
 
+def _bridged(z: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """``z`` with each missing point continued from the year before; those
+    among the first 13 points, which have none, stay undefined."""
+    z = z.copy()
+    for t in np.flatnonzero(missing):
+        if t > SEASON:
+            z[t] = z[t - 1] + z[t - SEASON] - z[t - SEASON - 1]
+    return z
+
+
 def _first_residual(ar: bool) -> int:
     return SEASON + 1 + (1 if ar else 0)
 
@@ -121,7 +134,7 @@ def fit_and_forecast(y: np.ndarray, origins: np.ndarray, horizons: np.ndarray,
     (phi, theta, seasonal theta) and residual variance."""
     with np.errstate(all="ignore"):
         y = np.asarray(y, dtype=float)
-        z = np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan)
+        z = _bridged(np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan), np.isnan(y))
         w = _differenced(z)
         bad = np.cumsum(~np.isfinite(z)) > 0  # window up to o holds a bad point
         out: list[tuple[np.ndarray, np.ndarray, float] | None] = [None] * len(origins)

@@ -49,20 +49,28 @@ def selected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
     return detail_lines.join(small(detail_members(members)), ["archive", "member"])
 
 
-def _labelled(lines: DataFrame, country_lines: DataFrame) -> DataFrame:
-    names = small(year_country_names(country_lines)).withColumnRenamed("code", "country")
-    labelled = lines.join(names, ["release_year", "country"], "left")
-    other = F.concat(F.lit("Other ("), F.coalesce(F.col("country"), F.lit("nan")), F.lit(")"))
-    return labelled.withColumn("country_name", F.coalesce(F.col("name"), other))
+def with_country_name(rows: DataFrame, country_lines: DataFrame) -> DataFrame:
+    """Add the partner's name, which follows from ``release_year`` and
+    ``country_code``: rows can be summed by code before they are named."""
+    names = small(year_country_names(country_lines)).withColumnRenamed("code", "country_code")
+    other = F.concat(F.lit("Other ("), F.coalesce(F.col("country_code"), F.lit("nan")), F.lit(")"))
+    return rows.join(names, ["release_year", "country_code"], "left").withColumn(
+        "country_name", F.coalesce(F.col("name"), other)).drop("name")
 
 
 def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: DataFrame) -> DataFrame:
+    """The lines of :func:`typed_lines` with the partner's name."""
+    return with_country_name(typed_lines(members, detail_lines), country_lines).select(
+        "archive", "member", "line_no", "release_year", "feed", "date", "hs_code", "hs2", "country_code",
+        "country_name", "province", "value_cad")
+
+
+def typed_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
     """Typed and cleaned lines of the selected detail members.
 
     date ``YYYY-MM`` from the padded month key; product code zero-padded to the
     feed width (lines with a null or over-long code are dropped, see
-    :func:`rejected_lines`); chapter; partner name from the year's import
-    lookup or an ``Other (<code>)`` bucket; province with ``nan``/``<NA>``
+    :func:`rejected_lines`); chapter; partner code; province with ``nan``/``<NA>``
     as null (always null for total exports); value in whole dollars.
     """
     lines = selected_lines(members, detail_lines)
@@ -71,8 +79,7 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
     province = F.when(F.col("feed") == TOTAL_EXPORTS, F.lit(None).cast("string")).otherwise(
         F.when(F.col("province").isin("nan", "<NA>"), F.lit(None).cast("string")).otherwise(F.col("province"))
     )
-    out = _labelled(lines, country_lines)
-    return out.select(
+    return lines.select(
         "archive",
         "member",
         "line_no",
@@ -82,7 +89,6 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
         F.col("hs_padded").alias("hs_code"),
         F.substring("hs_padded", 1, 2).alias("hs2"),
         F.col("country").alias("country_code"),
-        "country_name",
         province.alias("province"),
         whole_dollars("value").alias("value_cad"),
     )
@@ -113,10 +119,8 @@ def rejected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
 def label_country(members: DataFrame, detail_lines: DataFrame, country_lines: DataFrame) -> DataFrame:
     """Name of every partner code seen in a release year's selected lines
     (bad product codes included), ``Other (<code>)`` when unlisted."""
-    codes = selected_lines(members, detail_lines).select("release_year", "country").distinct()
-    return _labelled(codes, country_lines).select(
-        "release_year", F.col("country").alias("country_code"), "country_name"
-    )
+    codes = selected_lines(members, detail_lines).select("release_year", F.col("country").alias("country_code")).distinct()
+    return with_country_name(codes, country_lines).select("release_year", "country_code", "country_name")
 
 
 def rollup_detail(clean: DataFrame) -> DataFrame:
@@ -141,6 +145,11 @@ def year_feeds(members: DataFrame) -> DataFrame:
     ))
 
 
+def _name(rows: DataFrame) -> list[str]:
+    """The partner's name as a grouping key, where the rows have it already."""
+    return [c for c in rows.columns if c == "country_name"]
+
+
 _PART = "struct<trade_type:string,province:string,part:string,value_cad:bigint,has_total:boolean>"
 
 
@@ -172,9 +181,8 @@ def _contributions(rows: DataFrame, members: DataFrame) -> DataFrame:
             part(EXPORT, F.col("province"), "fact", v, False), part(EXPORT, none, "residual", -v, False)))
         .otherwise(F.array().cast(f"array<{_PART}>"))
     )
-    return r.select("release_year", "feed", "date", "hs2", "country_code", "country_name",
-                    F.explode(parts).alias("c")).select(
-        "release_year", "feed", "date", "hs2", "country_code", "country_name", "c.*")
+    keys = ["release_year", "feed", "date", "hs2", "country_code", *_name(rows)]
+    return r.select(*keys, F.explode(parts).alias("c")).select(*keys, "c.*")
 
 
 def allocate_residual(rollup: DataFrame, members: DataFrame) -> DataFrame:
@@ -207,7 +215,8 @@ def ingest_facts(rollup: DataFrame, members: DataFrame) -> DataFrame:
     """
     c = _contributions(rollup, members)
     is_fact = F.col("part") == "fact"
-    g = c.groupBy("release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province").agg(
+    keys = ["release_year", "date", "trade_type", "hs2", "country_code", *_name(rollup), "province"]
+    g = c.groupBy(*keys).agg(
         F.sum(F.when(is_fact, F.col("value_cad"))).alias("fact_value"),
         F.sum(F.when(~is_fact, F.col("value_cad"))).alias("residual_value"),
         F.max(is_fact).alias("has_fact"),
@@ -216,5 +225,4 @@ def ingest_facts(rollup: DataFrame, members: DataFrame) -> DataFrame:
     value = F.coalesce(F.col("fact_value"), F.lit(0)) + F.when(
         F.col("has_total"), F.coalesce(F.col("residual_value"), F.lit(0))).otherwise(0)
     return g.where(F.col("has_fact") | F.col("has_total")).select(
-        "release_year", "date", "trade_type", "hs2", "country_code", "country_name", "province",
-        value.cast("bigint").alias("value_cad"))
+        *keys, value.cast("bigint").alias("value_cad"))

@@ -93,9 +93,14 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_table(cuts: DataFrame, tasks: int | None = None,
-              orders: tuple[Order, ...] = MODEL_ORDERS, starts: tuple[Start, ...] = TRAINING_STARTS) -> DataFrame:
+              orders: tuple[Order, ...] = MODEL_ORDERS, starts: tuple[Start, ...] = TRAINING_STARTS,
+              absent: list[int] | None = None) -> DataFrame:
     """Point forecasts and 80%/95% bands for every candidate and origin.
 
+    ``absent`` lists the months (see :func:`month_index`) of which the store
+    holds nothing at all. The fits skip them; any other month without rows is
+    one without trade.
+
     Origins ``min_train .. n-2`` are the backtest folds; origin ``n-1`` is the
     final refit on the whole cut series, forecasting ``HORIZON`` months.
     ``ok`` is false for a failed fit (non-positive value in the window or a
@@ -103,6 +108,9 @@ def fit_table(cuts: DataFrame, tasks: int | None = None,
     """
     spark = cuts.sparkSession
     grid = F.broadcast(candidates(spark, starts, orders))  # a parameter list
+    if absent:
+        cuts = cuts.withColumn("cut", F.transform("cut", lambda v, i: F.when(
+            (F.col("c0") + i).isin(absent), F.lit(float("nan"))).otherwise(v)))
     work = cuts.join(grid, "start_no").select("country_code", "series", "start", "cand_no", "ar", "min_train", "cut")
     tasks = tasks or max(2 * spark.sparkContext.defaultParallelism, 2)
     return work.repartition(tasks).mapInPandas(_fit_batches, FIT_SCHEMA)

@@ -47,6 +47,13 @@ def partner_months(facts: DataFrame) -> DataFrame:
     )
 
 
+def absent_months(facts: DataFrame) -> list[int]:
+    """Month indexes between the first and the last month of the facts that no
+    partner has rows for: data that is missing, not trade (a short list)."""
+    present = {r.m for r in facts.select(month_index("date").alias("m")).distinct().collect()} - {None}
+    return sorted(set(range(min(present), max(present))) - present) if present else []
+
+
 def _three(imports: Column, exports: Column) -> Column:
     return F.array(
         F.struct(F.lit("imports").alias("series"), imports.alias("v")),

@@ -47,7 +47,8 @@ class ForecastRun:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return cut_lineage(fc.fit_table(self.cuts, self.tasks, self.orders, self.starts), "forecast_fits")
+        return cut_lineage(fc.fit_table(
+            self.cuts, self.tasks, self.orders, self.starts, sr.absent_months(self.facts)), "forecast_fits")
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -101,7 +102,8 @@ def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime,
     write_json(report.orderBy("country_code", "series"), f"{out}/series")
     meta = {"generated_at": generated_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), **RUN_METADATA,
             "training_starts": [str(s) for s in run.starts], "model_orders": [str(o) for o in run.orders],
-            "history_months": sr.HISTORY_MONTHS, "months_without_trade": 0}
+            "history_months": sr.HISTORY_MONTHS, "months_without_trade": 0,
+            "months_without_data": [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in sr.absent_months(run.facts)]}
     spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{out}/metadata")
     return out

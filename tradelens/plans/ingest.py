@@ -39,7 +39,9 @@ class Release:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return clean.ingest_facts(self.rollup, self.members)
+        """Staged facts of every release year: summed by partner code, named last."""
+        facts = clean.ingest_facts(clean.typed_lines(self.members, self.detail_lines), self.members)
+        return clean.with_country_name(facts, self.country_lines).select(*STAGED_COLUMNS)
 
     @cached_property
     def control(self) -> DataFrame:
@@ -68,7 +70,7 @@ def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     report sums the same lines per month from a second, column-pruned scan,
     which costs less than writing and re-reading an intermediate table.
     """
-    facts = clean.ingest_facts(release.clean, release.members)
+    facts = release.facts
     errors = clean.missing_detail(release.members)
     failed = errors.collect()  # a few archives a year
     if failed:

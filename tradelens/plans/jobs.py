@@ -20,6 +20,7 @@ from tradelens.operators import clean, coverage, merge, reconcile, reports, seri
 from tradelens.plans.forecasting import ForecastRun, forecast_report_job
 from tradelens.plans.ingest import Release, ingest_release_job, read_staged, write_reconciliation
 from tradelens.plans.publish import publish_datasets as publish
+from tradelens.plans.refresh import refresh_store as refresh
 from tradelens.schema import FACT_COLUMNS
 from tradelens.session import cut_lineage, work_dir
 from tradelens.sources import release as rel
@@ -159,6 +160,17 @@ def merge_facts(spark: SparkSession, base: str) -> DataFrame:
     return read_store(spark, store).select(*FACT_COLUMNS)
 
 
+def refresh_store(spark: SparkSession, base: str) -> DataFrame:
+    """Build a store from the fact table, load the release years that it needs
+    and return it."""
+    t = Tables(spark, base)
+    root = work_dir(spark, "refresh_store")
+    store = f"{root}/store"
+    create_store(t.fact_store, store)
+    refresh(spark, _release(t), store, root, f"{root}/staging", as_of=DEFAULT_AS_OF)
+    return read_store(spark, store).select(*FACT_COLUMNS)
+
+
 # ---------------------------------------------------------------- reports --
 
 def display_columns(spark: SparkSession, base: str) -> DataFrame:

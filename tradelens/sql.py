@@ -8,6 +8,7 @@ them. The tests run them with DuckDB and compare them with the Spark results.
 from __future__ import annotations
 
 from tradelens.operators import merge_sql, release_sql, reports_sql, series_sql
+from tradelens.plans.refresh_sql import REFRESH_STORE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
@@ -36,6 +37,7 @@ def oracle_queries() -> dict[str, str]:
         "scan_batches": merge_sql.SCAN_BATCHES_SQL,
         "merge_legacy_facts": merge_sql.MERGE_LEGACY_FACTS_SQL,
         "merge_facts": merge_sql.MERGE_FACTS_SQL,
+        "refresh_store": REFRESH_STORE_SQL,
         "revision_impact": merge_sql.REVISION_IMPACT_SQL,
         "display_columns": reports_sql.DISPLAY_COLUMNS_SQL,
         "bucket_province": reports_sql.BUCKET_PROVINCE_SQL,
