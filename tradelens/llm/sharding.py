@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.allocation import running_totals, split_counts
-from tradelens.session import literal_frame
+from tradelens.llm.frames import SMALL_BYTES
+from tradelens.session import cut_lineage, literal_frame, small
 
 BLOCK_ROWS = 1_000
 MOST_BLOCKS = 2_048  # bounds the matrix, which is drawn on the driver
@@ -38,11 +39,16 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Any column may hold nulls, and rows may repeat: equal rows are dealt like
     different ones. An empty table stays empty. The same rows and seed give the
-    same shards. The blocks are counted in one job; the rows move twice.
+    same shards. The blocks are counted in one job. Row numbers move
+    twice, and the rows themselves at most once, to join their places.
     """
     docs = docs.drop("shard", "slot")
     own = docs.columns
-    keyed = docs.withColumns({"_first": _content(docs, 2 * seed), "_second": _content(docs, 2 * seed + 1)})
+    # Written once with a number for each row, so that only numbers and hashes
+    # are put in order, and a retried task finds every row under its number.
+    numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_first": _content(docs, 2 * seed), "_second": _content(docs, 2 * seed + 1)})
+    numbered = cut_lineage(numbered, "numbered-rows")
+    keyed = numbered.select("_row", "_first", "_second")
     # Block sizes for the finest cut; neighbours merge until there are about as many as needed.
     fine = {r[0]: r[1] for r in keyed.groupBy(F.pmod("_first", F.lit(MOST_BLOCKS)).alias("b")).count().toLocalIterator()}
     total = sum(fine.values())
@@ -60,10 +66,11 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     before = [sum(places[i - i % pieces : i]) for i in range(len(places))]
     starts = F.broadcast(literal_frame(docs.sparkSession, [(i, i // pieces, n) for i, n in enumerate(before)], "_place int, shard int, _start bigint"))
 
-    in_block = Window.partitionBy("_block").orderBy("_first", "_second")
-    in_place = Window.partitionBy("_place").orderBy("_second", "_first")
+    in_block = Window.partitionBy("_block").orderBy("_first", "_second", "_row")
+    in_place = Window.partitionBy("_place").orderBy("_second", "_first", "_row")
     turn = F.row_number().over(in_block)
     out = keyed.withColumn("_block", F.pmod("_first", F.lit(blocks))).withColumn("_turn", turn).join(dealt, "_block")
     out = out.withColumn("_place", F.size(F.filter(F.split("_ends", ",").cast("array<bigint>"), lambda end: end < F.col("_turn"))))
-    out = out.drop("_ends", "_block", "_turn").withColumn("_slot", F.row_number().over(in_place) - 1).join(starts, "_place")
-    return out.select(*(F.col(f"`{c}`") for c in own), "shard", (F.col("_slot") + F.col("_start")).cast("long").alias("slot"))
+    out = out.select("_row", "_first", "_second", "_place").withColumn("_slot", F.row_number().over(in_place) - 1).join(starts, "_place")
+    out = cut_lineage(out.select("_row", "shard", (F.col("_slot") + F.col("_start")).cast("long").alias("slot")), "row-places")
+    return numbered.join(small(out, SMALL_BYTES), "_row").select(*(F.col(f"`{c}`") for c in own), "shard", "slot")
