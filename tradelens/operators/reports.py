@@ -81,21 +81,20 @@ def _label(idx: int) -> str:
     return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
-def trailing_months(facts: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
-    """Facts of the last ``months`` calendar months present in the data.
-
-    The window is resolved first, so its bounds reach the scan as literal
-    month-text filters (Parquet pushdown, and partition pruning on a
-    year-partitioned store); the month-number test keeps the exact meaning.
-    """
-    bounds = window_bounds(facts, months)
-    if bounds is None:
-        return facts.where(F.lit(False))
-    first, last = bounds
+def between_months(facts: DataFrame, first: int, last: int) -> DataFrame:
+    """Facts of the months with these indexes, both included. The bounds reach
+    the scan as month text (Parquet pushdown, and partition pruning on a
+    year-partitioned store); the month-number test keeps the exact meaning."""
     in_text_range = F.col("date").between(_label(first), _label(last))
     return facts.where(in_text_range & month_index("date").between(first, last))
 
 
+def trailing_months(facts: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+    """Facts of the last ``months`` calendar months present in the data."""
+    bounds = window_bounds(facts, months)
+    return facts.where(F.lit(False)) if bounds is None else between_months(facts, *bounds)
+
+
 # -------------------------------------------------------------- datasets --
 
 def monthly(facts: DataFrame) -> DataFrame:
@@ -133,55 +132,54 @@ def top_partners(facts: DataFrame, n: int = TOP_N) -> DataFrame:
     return _ranked(totals, "partner", n).select("rank", "partner", "total")
 
 
-def countries_monthly(facts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Monthly flows of the top ``n`` partners; months without rows stay absent."""
-    top = F.broadcast(top_partners(facts, n).select("partner"))  # at most n rows
-    rows = facts.where(F.col("country_name").isNotNull()).withColumnRenamed("country_name", "partner")
-    rows = rows.join(top, "partner", "left_semi")
-    return with_total(rows.groupBy("date", "partner").agg(*flow_sums()))
+def _top_months(months: DataFrame, key: str, n: int) -> DataFrame:
+    """The rows of the ``n`` keys with the largest total over all months, ties
+    to the smaller key. Each key's months are gathered in its row, so the facts
+    behind ``months`` are summed only once."""
+    columns = [c for c in months.columns if c != key]
+    keys = months.groupBy(key).agg(F.sum("total").alias("_all"), F.collect_list(F.struct(*columns)).alias("_months"))
+    return keys.orderBy(F.col("_all").desc(), F.col(key).asc()).limit(n).select(key, F.inline("_months"))
 
 
-def _has_chapters(facts: DataFrame) -> DataFrame:
-    """One row when any fact has a chapter, none otherwise."""
-    return facts.agg(F.max(F.col("hs2").isNotNull()).alias("_any")).where("_any").select(F.lit(1).alias("_one"))
+def countries_monthly(facts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Monthly flows of the top ``n`` partners; months without rows stay absent."""
+    top = _top_months(_by_partner(facts, "date"), "partner", n)
+    return top.select("date", "partner", "imports", "exports", "total")
 
 
-def _guarded(df: DataFrame, facts: DataFrame) -> DataFrame:
-    """No rows at all when every commodity label would be ``Total``."""
-    return df.crossJoin(F.broadcast(_has_chapters(facts))).drop("_one")
+def _by_commodity(facts: DataFrame, chapters: DataFrame, *keys: str) -> DataFrame:
+    """Flows and total per commodity label (chapters sharing a name share a
+    row). No rows at all when no fact has a chapter: every label would be
+    ``Total``. The facts are summed by chapter before they are labelled."""
+    sums = with_commodity(facts.groupBy(*keys, "hs2").agg(*flow_sums()), chapters)
+    labels = sums.groupBy(*keys, "commodity").agg(
+        F.sum("imports").cast("bigint").alias("imports"), F.sum("exports").cast("bigint").alias("exports"),
+        F.max(F.col("hs2").isNotNull()).alias("_chapter"))
+    # A row per label, and month if asked for, is little enough for one window.
+    labels = labels.withColumn("_any", F.max("_chapter").over(Window.partitionBy())).where("_any")
+    return with_total(labels.drop("_chapter", "_any"))
 
 
 def commodities(facts: DataFrame, chapters: DataFrame) -> DataFrame:
-    """Flows and total per commodity label (chapters sharing a name share a row)."""
-    sums = facts.groupBy("hs2").agg(*flow_sums())  # aggregate before labelling
-    labelled = with_commodity(sums, chapters)
-    out = with_total(labelled.groupBy("commodity").agg(
-        F.sum("imports").cast("bigint").alias("imports"), F.sum("exports").cast("bigint").alias("exports")))
-    return _guarded(out, facts)
+    """Flows and total per commodity label."""
+    return _by_commodity(facts, chapters)
 
 
 def top_commodities(facts: DataFrame, chapters: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` commodity labels with the largest all-time trade."""
-    sums = facts.groupBy("hs2").agg(_two_flow_total())
-    labelled = with_commodity(sums, chapters).groupBy("commodity").agg(F.sum("total").cast("bigint").alias("total"))
-    return _guarded(_ranked(labelled, "commodity", n).select("rank", "commodity", "total"), facts)
+    return _ranked(_by_commodity(facts, chapters), "commodity", n).select("rank", "commodity", "total")
 
 
 def commodities_monthly(facts: DataFrame, chapters: DataFrame, n: int = TOP_N) -> DataFrame:
     """Monthly flows of the top ``n`` commodity labels."""
-    top = F.broadcast(top_commodities(facts, chapters, n).select("commodity"))  # at most n rows
-    sums = facts.groupBy("date", "hs2").agg(*flow_sums())
-    labelled = with_commodity(sums, chapters).join(top, "commodity", "left_semi")
-    out = labelled.groupBy("date", "commodity").agg(
-        F.sum("imports").cast("bigint").alias("imports"), F.sum("exports").cast("bigint").alias("exports"))
-    return _guarded(with_total(out), facts)
+    top = _top_months(_by_commodity(facts, chapters, "date"), "commodity", n)
+    return top.select("date", "commodity", "imports", "exports", "total")
 
 
 def provinces(facts: DataFrame, province_names: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Flows per province code over the trailing window, with ``ZZ``."""
-    bounds = window_bounds(facts, months)
-    first, last = bounds if bounds is not None else (0, 0)
-    rows = bucket_province(trailing_months(facts, months))
+    first, last = window_bounds(facts, months) or (0, 0)
+    rows = bucket_province(between_months(facts, first, last))
     sums = with_total(rows.groupBy("code").agg(*flow_sums()))
     named = with_province_name(sums, province_names)
     return named.select(

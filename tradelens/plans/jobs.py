@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import clean, coverage, merge, reconcile, reports, series
+from tradelens.operators import clean, coverage, insights, merge, reconcile, reports, series
 from tradelens.plans.forecasting import ForecastRun, forecast_report_job
 from tradelens.plans.ingest import Release, ingest_release_job, read_staged, write_reconciliation
 from tradelens.plans.publish import publish_datasets as publish
@@ -275,6 +275,30 @@ def publish_datasets(spark: SparkSession, base: str) -> DataFrame:
                    DEFAULT_RUN_TIME)
 
 
+# --------------------------------------------------------------- insights --
+
+def partner_chapter_series(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly series per partner and chapter, the finer grain to forecast."""
+    return insights.partner_chapter_series(_facts(Tables(spark, base)))
+
+
+def import_dependence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each imported product depends on few partners."""
+    t = Tables(spark, base)
+    return insights.import_dependence(clean.typed_lines(t.release_members, t.detail_lines), t.product_names)
+
+
+def trade_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """The partners and chapters behind the last year's change in trade."""
+    return insights.trade_change_drivers(_facts(Tables(spark, base)))
+
+
+def forecast_realized_error(spark: SparkSession, base: str) -> DataFrame:
+    """The errors of published forecasts, once their months have arrived."""
+    t = Tables(spark, base)
+    return insights.forecast_realized_error(t.published_forecasts, t.later_store)
+
+
 # ----------------------------------------------------------------- series --
 
 def _series(spark: SparkSession, base: str) -> DataFrame:

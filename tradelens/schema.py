@@ -49,6 +49,11 @@ CHAPTER_NAMES = _struct(("hs2", S), ("commodity", S))
 PROVINCE_NAMES = _struct(("code", S), ("name", S))
 PRODUCT_NAMES = _struct(("code", S), ("name", S))
 
+PUBLISHED_FORECASTS = _struct(
+    ("run_id", L), ("generated_at", S), ("country_code", S), ("series", S), ("trained_through", S), ("month", S),
+    ("forecast", L), ("lower80", L), ("upper80", L), ("lower95", L), ("upper95", L), ("naive", L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "fact_store": FACTS,
     "staged_batches": STAGED_BATCHES,
@@ -60,4 +65,6 @@ TABLES: dict[str, T.StructType] = {
     "chapter_names": CHAPTER_NAMES,
     "province_names": PROVINCE_NAMES,
     "product_names": PRODUCT_NAMES,
+    "published_forecasts": PUBLISHED_FORECASTS,
+    "later_store": FACTS,
 }

@@ -7,7 +7,7 @@ them. The tests run them with DuckDB and compare them with the Spark results.
 
 from __future__ import annotations
 
-from tradelens.operators import merge_sql, release_sql, reports_sql, series_sql
+from tradelens.operators import insights_sql, merge_sql, release_sql, reports_sql, series_sql
 from tradelens.plans.refresh_sql import REFRESH_STORE_SQL
 
 
@@ -59,6 +59,10 @@ def oracle_queries() -> dict[str, str]:
         "top_partners": reports_sql.TOP_PARTNERS_SQL,
         "top_commodities": reports_sql.TOP_COMMODITIES_SQL,
         "partner_commodity_flows": reports_sql.PARTNER_COMMODITY_FLOWS_SQL,
+        "partner_chapter_series": insights_sql.PARTNER_CHAPTER_SERIES_SQL,
+        "import_dependence": insights_sql.IMPORT_DEPENDENCE_SQL,
+        "trade_change_drivers": insights_sql.TRADE_CHANGE_DRIVERS_SQL,
+        "forecast_realized_error": insights_sql.FORECAST_REALIZED_ERROR_SQL,
         "bilateral_series": series_sql.BILATERAL_SERIES_SQL,
         "drop_partial_month": series_sql.DROP_PARTIAL_MONTH_SQL,
         "recent_history": series_sql.RECENT_HISTORY_SQL,
