@@ -28,6 +28,7 @@ from tradelens.session import cut_lineage
 # Training rows are a random sample of so many documents of either kind, so the
 # scorer trains in bounded memory. Everything else covers all documents.
 TRAINING_ROWS = 10_000
+REVIEWERS_RIGHT = 0.98  # prior belief, which the documents can change
 UNSURE = 0.2  # documents whose probability is this close to one half teach nothing
 
 # Common English insults.
@@ -87,14 +88,28 @@ class LabelModel:
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> LabelModel:
     """Expectation-maximisation over distinct patterns of outcomes and the
-    number of documents with each. It starts from the belief that a labeller
-    which objects (outcome 1) is more often right than wrong."""
-    drop = np.where((patterns == 1).any(axis=1), 0.9, 0.05)
+    number of documents with each. The last labeller is the reviewers.
+
+    It starts from what reviewers say and, where they are silent, from whether
+    any rule objects. Reviewers are believed to be right in most cases, which
+    counts as much as all that they say. The share of documents to drop is that
+    among reviewed ones: where all labellers are silent it can't be learnt.
+    Without reviews it is the share of documents to which a rule objects.
+    """
+    reviews = patterns[:, -1]
+    drop = np.where(reviews >= 0, np.where(reviews == 1, 0.95, 0.05), np.where((patterns == 1).any(axis=1), 0.9, 0.05))
+    reviewed = counts * (reviews >= 0)
+    objected = float(counts[(patterns == 1).any(axis=1)].sum() / counts.sum())
+    belief = np.full((len(patterns.T), 2, 2), 0.1)
+    belief[-1] += reviewed.sum() / 2 * np.array([[REVIEWERS_RIGHT, 1 - REVIEWERS_RIGHT], [1 - REVIEWERS_RIGHT, REVIEWERS_RIGHT]])
     for _ in range(rounds):
         weights = np.stack([(1 - drop) * counts, drop * counts], 1)
         total = weights.sum(axis=0)
-        outcomes = np.array([[(weights[says == outcome].sum(axis=0) + 0.1) / (total + 0.2) for outcome in (0, 1)] for says in patterns.T])
-        model = LabelModel(float(np.clip(total[1] / total.sum(), 1e-6, 1 - 1e-6)), outcomes)
+        share = float((drop * reviewed).sum() / reviewed.sum()) if reviewed.any() else objected
+        said = belief + np.array([[weights[says == outcome].sum(axis=0) for outcome in (0, 1)] for says in patterns.T])
+        # Rules never say keep: what they say is measured against all documents.
+        asked = np.where((patterns == 0).any(axis=0)[:, None], said.sum(axis=1), total + 0.2)
+        model = LabelModel(min(max(share, 1e-6), 1 - 1e-6), said / asked[:, None])
         drop = model.posterior(patterns)
     return model
 
@@ -211,7 +226,7 @@ def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROW
         return constant_scorer(drop=False)
     outcomes = np.array([[*(1 if p["rules"] >> i & 1 else -1 for i in range(len(RULES))), p["review"]] for p in patterns])
     posterior = fit_label_model(outcomes, np.array([p["count"] for p in patterns], float)).posterior(outcomes)
-    said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if (p["rules"] or p["review"] >= 0) and abs(d - 0.5) > UNSURE]
+    said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if abs(d - 0.5) > UNSURE]
     # Reviewed documents show the mix of faults as it is; the rules see only their own.
     said = [row for row in said if row[1] >= 0] or said
     said = [(rules, review, 0.98 if drop > 0.5 else 0.02) for rules, review, drop in said]
