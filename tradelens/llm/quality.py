@@ -8,12 +8,17 @@ says what of documents that should go and of those that should stay. The
 resulting probabilities are the labels that a linear scorer learns from, over
 hashed words, word beginnings and text statistics. The scorer then judges every
 document, also those on which no labeller has a say.
+
+Documents on which no labeller has a say are labelled by their words: a first
+scorer, which learns from reviewed documents, gives their probabilities.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from operator import eq
 
 import numpy as np
@@ -25,11 +30,11 @@ from tradelens.llm.frames import identified, join_on_identity
 from tradelens.llm.words import hash_words, mix, text_groups
 from tradelens.session import cut_lineage
 
-# Training rows are a random sample of so many documents of either kind, so the
-# scorer trains in bounded memory. Everything else covers all documents.
+# Training rows are a random sample of so many documents of either kind, half of
+# them reviewed, so the scorer trains in bounded memory. They weigh as much as the
+# documents they stand for. Everything else covers all documents.
 TRAINING_ROWS = 10_000
 REVIEWERS_RIGHT = 0.98  # prior belief, which the documents can change
-UNSURE = 0.2  # documents whose probability is this close to one half teach nothing
 
 # Common English insults.
 INSULTS = frozenset(b"bastard clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron morons pathetic scum scumbag stupid "
@@ -133,7 +138,8 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             pairs = np.unique(owner.astype(np.uint64) << np.uint64(32) | found)  # a feature counts once a text
             ends = np.searchsorted(pairs >> np.uint64(32), np.arange(len(texts) + 1, dtype=np.uint64))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("drop").slice(at, len(texts)), lists], ["drop", "features"])
+            known = [batch.column(name).slice(at, len(texts)) for name in ("drop", "known_by", "weight")]
+            yield pa.RecordBatch.from_arrays([*known, lists], ["drop", "known_by", "weight", "features"])
 
 
 def telling_features(rows: DataFrame, n: int, n_bad: int) -> np.ndarray:
@@ -155,7 +161,8 @@ def _columns(keys):
             found = [np.asarray(r.values, np.int64) for r in batch.column("features")]
             places = [np.searchsorted(known[:-1], f) for f in found]
             rows = [at[known[at] == f] for at, f in zip(places, found)]
-            yield pa.RecordBatch.from_arrays([batch.column("drop"), pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())], ["drop", "columns"])
+            columns = pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("drop"), batch.column("weight"), columns], ["drop", "weight", "columns"])
 
     return run
 
@@ -168,6 +175,10 @@ class LinearScorer:
     weights: np.ndarray
     constant: float
 
+    def score(self, found: np.ndarray) -> float:
+        """Log-odds that a text with these sorted features should go."""
+        return self.constant + float(self.weights[np.isin(self.keys, found, assume_unique=True)].sum())
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Log-odds that each text should go. A feature counts once a text."""
         out = np.full(len(texts), self.constant)
@@ -185,15 +196,13 @@ def constant_scorer(drop: bool) -> LinearScorer:
     return LinearScorer(np.empty(0, np.uint64), np.empty(0), 5.0 if drop else -5.0)
 
 
-def fit_scorer(keys: np.ndarray, rows: list[np.ndarray], drop: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
-    """Logistic regression on the features ``keys``, of which each row lists
-    the positions that it has, by gradient descent with a step size for each
-    feature. Documents to drop and to keep weigh the same in total."""
-    bad = drop > 0.5
-    n, n_bad = len(rows), bad.sum()
+def fit_scorer(keys: np.ndarray, rows: list[np.ndarray], drop: np.ndarray, weight: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
+    """Logistic regression of the probabilities ``drop`` on the features
+    ``keys``, of which each row lists the positions that it has, by gradient
+    descent with a step size for each feature."""
+    n, share = len(rows), weight / weight.sum()
     column = np.concatenate(rows).astype(np.int32)
     owner = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rows])
-    share = np.where(bad, 0.5 / n_bad, 0.5 / (n - n_bad))
     weights, squares = np.zeros(len(keys) + 1), np.full(len(keys) + 1, 1e-12)  # the last one is the constant
     for _ in range(rounds):
         margin = np.bincount(owner, weights[column], n) + weights[-1]
@@ -214,6 +223,38 @@ def _scored(scorer):
     return run
 
 
+_LABELLED = "drop double, known_by string, weight double"
+
+
+def _judged(scorer):
+    """Labels from the features of documents on which no labeller has a say."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = np.array([scorer.value.score(np.asarray(r.values, np.uint64)) for r in batch.column("features")])
+            unknown = np.array(batch.column("known_by").to_pylist()) == "nobody"
+            drop = np.where(unknown, 1 / (1 + np.exp(-np.clip(odds, -50, 50))), batch.column("drop").to_numpy())
+            yield batch.set_column(0, "drop", pa.array(drop))
+
+    return run
+
+
+def _fit(rows: DataFrame, even: bool = False) -> LinearScorer | None:
+    """A scorer that learns from labelled features, or none if all documents
+    are of one kind. ``even``: those to drop and to keep weigh the same in total."""
+    n, n_bad = rows.agg(F.count("*"), F.count(F.when(F.col("drop") > 0.5, 1))).first()
+    if n_bad in (0, n):
+        return None
+    keys = telling_features(rows, n, n_bad)
+    shared = rows.sparkSession.sparkContext.broadcast(keys)
+    found = rows.mapInArrow(_columns(shared), "drop double, weight double, columns binary").collect()
+    found.sort(key=lambda r: (r["columns"], r["drop"], r["weight"]))  # the same order in every run
+    drop, weight = np.array([r["drop"] for r in found]), np.array([r["weight"] for r in found])
+    if even:
+        weight = np.where(drop > 0.5, 1 / n_bad, 1 / (n - n_bad))
+    return fit_scorer(keys, [np.frombuffer(r["columns"], "<u4") for r in found], drop, weight)
+
+
 def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROWS) -> LinearScorer:
     """A scorer for ``docs`` (see :func:`tradelens.llm.frames.identified`) and
     ``reviews``, with ``id`` and ``drop``: what reviewers say of some of them."""
@@ -226,27 +267,26 @@ def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROW
         return constant_scorer(drop=False)
     outcomes = np.array([[*(1 if p["rules"] >> i & 1 else -1 for i in range(len(RULES))), p["review"]] for p in patterns])
     posterior = fit_label_model(outcomes, np.array([p["count"] for p in patterns], float)).posterior(outcomes)
-    said = [(p["rules"], p["review"], float(d)) for p, d in zip(patterns, posterior) if abs(d - 0.5) > UNSURE]
-    # Reviewed documents show the mix of faults as it is; the rules see only their own.
-    said = [row for row in said if row[1] >= 0] or said
-    said = [(rules, review, 0.98 if drop > 0.5 else 0.02) for rules, review, drop in said]
-    if not said:
-        return constant_scorer(drop=False)
-    labels = F.broadcast(votes.sparkSession.createDataFrame(said, "rules long, review int, drop double"))
-    labelled = votes.join(labels, ["rules", "review"]).select("id", "text_hash", "drop").distinct()
+    kinds = Counter()
+    for p, d in zip(patterns, posterior):
+        kinds[p["review"] >= 0, bool(d > 0.5)] += p["count"]
+    most = training_rows // len({reviewed for reviewed, _ in kinds})
+    said = [(p["rules"], p["review"], float(d), max(1.0, kinds[p["review"] >= 0, bool(d > 0.5)] / most)) for p, d in zip(patterns, posterior)]
+    labels = F.broadcast(votes.sparkSession.createDataFrame(said, "rules long, review int, drop double, weight double"))
+    labelled = votes.join(labels, ["rules", "review"])
     order = F.xxhash64(F.lit(7), "id", "text_hash")
-    sample = labelled.where("drop > 0.5").orderBy(order).limit(training_rows).union(labelled.where("drop <= 0.5").orderBy(order).limit(training_rows))
-    sample = cut_lineage(sample, "training-rows")
-    rows = join_on_identity(docs, sample, "inner").select("text", "drop").mapInArrow(_training_features, "drop double, features array<long>")
-    rows = cut_lineage(rows, "training-features")
-    n, n_bad = rows.agg(F.count("*"), F.count(F.when(F.col("drop") > 0.5, 1))).first()
-    if n_bad in (0, n):
-        return constant_scorer(drop=n_bad > 0)
-    keys = telling_features(rows, n, n_bad)
-    shared = rows.sparkSession.sparkContext.broadcast(keys)
-    found = rows.mapInArrow(_columns(shared), "drop double, columns binary").collect()
-    found.sort(key=lambda r: (r["columns"], r["drop"]))  # the same order in every run
-    return fit_scorer(keys, [np.frombuffer(r["columns"], "<u4") for r in found], np.array([r["drop"] for r in found]))
+    known_by = F.when(F.col("review") >= 0, "reviewers").when(F.col("rules") > 0, "rules").otherwise("nobody").alias("known_by")
+    samples = [labelled.where(((F.col("review") >= 0) == reviewed) & ((F.col("drop") > 0.5) == drop)).select("id", "text_hash", "drop", known_by, "weight")
+               .distinct().orderBy(order).limit(most) for reviewed, drop in sorted(kinds)]
+    sample = cut_lineage(reduce(DataFrame.union, samples), "training-rows")
+    rows = join_on_identity(docs, sample, "inner").select("text", "drop", "known_by", "weight")
+    rows = cut_lineage(rows.mapInArrow(_training_features, f"{_LABELLED}, features array<long>"), "training-features")
+    first = _fit(rows.where("known_by = 'reviewers'"), even=True)
+    if first:
+        shared = rows.sparkSession.sparkContext.broadcast(first)
+        rows = cut_lineage(rows.mapInArrow(_judged(shared), f"{_LABELLED}, features array<long>"), "judged-rows")
+    # Where all documents are of one kind by what is known of each, so is every verdict.
+    return _fit(rows) or constant_scorer(drop=rows.where("drop > 0.5").count() > 0)
 
 
 def quality_scores(docs: DataFrame, reviews: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
