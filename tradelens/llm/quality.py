@@ -35,6 +35,8 @@ from tradelens.session import cut_lineage
 # documents they stand for. Everything else covers all documents.
 TRAINING_ROWS = 10_000
 REVIEWERS_RIGHT = 0.98  # prior belief, which the documents can change
+SHARE_TO_DROP = 0.2  # of all documents, where reviews don't show both kinds
+REPEATS_WITHIN = 1000  # words: long texts repeat most of theirs, however good they are
 
 # Common English insults.
 INSULTS = frozenset(b"bastard clown creep disgusting dumb fool freak garbage idiot imbecile jerk loser moron morons pathetic scum scumbag stupid "
@@ -49,12 +51,14 @@ _NOT_LETTERS = bytes(c for c in range(256) if not (65 <= c <= 90 or 97 <= c <= 1
 
 def statistics(text: bytes) -> tuple[float, ...]:
     """Of a text: shares of symbols among its bytes, capitals among letters A
-    to Z, words that repeat the one before, and words that occurred already."""
+    to Z, words that repeat the one before, and words that occurred already in
+    the same thousand."""
     words = text.split()
     n = max(1, len(words))
+    different = sum(len(set(words[i : i + REPEATS_WITHIN])) for i in range(0, len(words), REPEATS_WITHIN))
     return (len(text.translate(None, _NOT_SYMBOLS)) / max(1, len(text)),
             len(text.translate(None, _NOT_CAPITALS)) / max(1, len(text.translate(None, _NOT_LETTERS))),
-            sum(map(eq, words, words[1:])) / n, 1 - len(set(words)) / n if len(words) >= 20 else 0.0)
+            sum(map(eq, words, words[1:])) / n, 1 - different / n if len(words) >= 20 else 0.0)
 
 
 def insults(text: bytes) -> int:
@@ -99,18 +103,22 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
     any rule objects. Reviewers are believed to be right in most cases, which
     counts as much as all that they say. The share of documents to drop is that
     among reviewed ones: where all labellers are silent it can't be learnt.
-    Without reviews it is the share of documents to which a rule objects.
+
+    Reviews that don't show both kinds, or none at all, say nothing of that
+    share, nor of how often rules err. Then a fixed share is assumed, and the
+    first estimate stays, as more rounds would only wash the objections out. A
+    document to which nobody objects is then more likely to be good.
     """
     reviews = patterns[:, -1]
     drop = np.where(reviews >= 0, np.where(reviews == 1, 0.95, 0.05), np.where((patterns == 1).any(axis=1), 0.9, 0.05))
     reviewed = counts * (reviews >= 0)
-    objected = float(counts[(patterns == 1).any(axis=1)].sum() / counts.sum())
+    both = reviewed[reviews == 0].sum() > 0 and reviewed[reviews == 1].sum() > 0
     belief = np.full((len(patterns.T), 2, 2), 0.1)
     belief[-1] += reviewed.sum() / 2 * np.array([[REVIEWERS_RIGHT, 1 - REVIEWERS_RIGHT], [1 - REVIEWERS_RIGHT, REVIEWERS_RIGHT]])
-    for _ in range(rounds):
+    for _ in range(rounds if both else 1):
         weights = np.stack([(1 - drop) * counts, drop * counts], 1)
         total = weights.sum(axis=0)
-        share = float((drop * reviewed).sum() / reviewed.sum()) if reviewed.any() else objected
+        share = float((drop * reviewed).sum() / reviewed.sum()) if both else SHARE_TO_DROP
         said = belief + np.array([[weights[says == outcome].sum(axis=0) for outcome in (0, 1)] for says in patterns.T])
         # Rules never say keep: what they say is measured against all documents.
         asked = np.where((patterns == 0).any(axis=0)[:, None], said.sum(axis=1), total + 0.2)
