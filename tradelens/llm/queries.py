@@ -2,7 +2,7 @@
 
 Each function takes the session and a folder with ``documents.parquet`` and,
 where needed, ``benchmark.parquet`` or ``labels.parquet``, and returns one row
-per document. Vocabulary files come from the folder that the environment
+per document, or per match of a search. Vocabulary files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import decontamination, exact_dedup, language_model, mixing, quality, sharding, simhash, substrings, token_counts, token_files
+from tradelens.llm import (alignment, decontamination, exact_dedup, fingerprints, language_model, mixing, quality, ranked_search, sharding, simhash,
+                           substrings, token_counts, token_files)
 from tradelens.session import work_dir
 
 SHARDS = 40
@@ -100,3 +101,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.shard_documents(rows, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How far two tokenizers cut each document alike, and how common the
+    pairs of tokens are that they put on the same bytes."""
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, and how it follows an edit."""
+    found = fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", F.base64("fingerprint").alias("fingerprint"),
+                        F.base64("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    found = ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
