@@ -64,13 +64,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/tradelens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it
     back, so later stages neither recompute it nor depend on lost executors.
     Unlike ``DataFrame.checkpoint`` this computes the plan a single time and
     keeps the data columnar."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
