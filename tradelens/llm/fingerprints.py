@@ -145,7 +145,7 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ordered = identified(docs, id_column, text_column).repartitionByRange("id", "text_hash").sortWithinPartitions("id", "text_hash")
     walked = ordered.select("id", "text").mapInArrow(_walk, f"{_EDITED}, edge struct<part:int,last:boolean,id:long,text:string>")
-    walked = cut_lineage(walked, "fingerprints")
+    walked = cut_lineage(walked, "fingerprints", "zstd")
     # Two texts for each written part: its last one is followed by the first of the next part.
     edges = walked.where("edge is not null").select("edge.*")
     firsts = edges.where("not last").select("part", F.col("text").alias("following"))

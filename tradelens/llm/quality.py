@@ -23,6 +23,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ from tradelens.session import cut_lineage
 TRAINING_ROWS = 10_000
 REVIEWERS_RIGHT = 0.98  # prior belief, which the documents can change
 SHARE_TO_DROP = 0.2  # of all documents, where reviews don't show both kinds
+SLICE_FEATURES = 500_000  # of the training rows at a time, while the scorer learns
 REPEATS_WITHIN = 1000  # words: long texts repeat most of theirs, however good they are
 
 # Common English insults.
@@ -159,7 +161,7 @@ def telling_features(rows: DataFrame, n: int, n_bad: int) -> np.ndarray:
     rate = (F.col("n") + 1) / (n + 2)
     error = F.sqrt(rate * (1 - rate) * (1 / n_bad + 1 / (n - n_bad)))
     clear = seen.where(F.abs(F.col("bad") / n_bad - (F.col("n") - F.col("bad")) / (n - n_bad)) > 4 * error)
-    return np.sort(np.array([r.feature for r in clear.select("feature").collect()], np.uint64))
+    return np.sort(clear.select("feature").toArrow()["feature"].to_numpy().astype(np.uint64))
 
 
 def _columns(keys):
@@ -204,18 +206,23 @@ def constant_scorer(drop: bool) -> LinearScorer:
     return LinearScorer(np.empty(0, np.uint64), np.empty(0), 5.0 if drop else -5.0)
 
 
-def fit_scorer(keys: np.ndarray, rows: list[np.ndarray], drop: np.ndarray, weight: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
+def fit_scorer(keys: np.ndarray, columns: np.ndarray, ends: np.ndarray, drop: np.ndarray, weight: np.ndarray, rounds: int = 300, penalty: float = 1e-5) -> LinearScorer:
     """Logistic regression of the probabilities ``drop`` on the features
-    ``keys``, of which each row lists the positions that it has, by gradient
-    descent with a step size for each feature."""
-    n, share = len(rows), weight / weight.sum()
-    column = np.concatenate(rows).astype(np.int32)
-    owner = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rows])
+    ``keys``, by gradient descent with a step size for each feature. Row ``i``
+    has the features at the positions ``columns[ends[i]:ends[i + 1]]``. The rows
+    are gone through in slices, so little memory is used beside them."""
+    share = weight / weight.sum()
+    cuts = np.unique([0, *np.searchsorted(ends, np.arange(0, ends[-1], SLICE_FEATURES)), len(drop)])
     weights, squares = np.zeros(len(keys) + 1), np.full(len(keys) + 1, 1e-12)  # the last one is the constant
     for _ in range(rounds):
-        margin = np.bincount(owner, weights[column], n) + weights[-1]
-        error = share * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - drop)
-        gradient = np.append(np.bincount(column, error[owner], len(keys)), error.sum()) + penalty * weights
+        gradient = penalty * weights
+        for first, last in zip(cuts, cuts[1:]):
+            own, sizes = columns[ends[first] : ends[last]], np.diff(ends[first : last + 1])
+            sums = np.concatenate([[0], np.cumsum(weights[own])])
+            margin = np.diff(sums[ends[first : last + 1] - ends[first]]) + weights[-1]
+            error = share[first:last] * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - drop[first:last])
+            gradient[:-1] += np.bincount(own, np.repeat(error, sizes), len(keys))
+            gradient[-1] += error.sum()
         squares += gradient**2
         weights -= 0.2 * gradient / np.sqrt(squares)
     return LinearScorer(keys, weights[:-1], float(weights[-1]))
@@ -255,12 +262,15 @@ def _fit(rows: DataFrame, even: bool = False) -> LinearScorer | None:
         return None
     keys = telling_features(rows, n, n_bad)
     shared = rows.sparkSession.sparkContext.broadcast(keys)
-    found = rows.mapInArrow(_columns(shared), "drop double, weight double, columns binary").collect()
-    found.sort(key=lambda r: (r["columns"], r["drop"], r["weight"]))  # the same order in every run
-    drop, weight = np.array([r["drop"] for r in found]), np.array([r["weight"] for r in found])
+    found = rows.mapInArrow(_columns(shared), "drop double, weight double, columns binary").toArrow()
+    found = found.sort_by([("columns", "ascending"), ("drop", "ascending"), ("weight", "ascending")])  # the same order in every run
+    drop, weight = found["drop"].to_numpy(), found["weight"].to_numpy()
     if even:
         weight = np.where(drop > 0.5, 1 / n_bad, 1 / (n - n_bad))
-    return fit_scorer(keys, [np.frombuffer(r["columns"], "<u4") for r in found], drop, weight)
+    sizes = pc.binary_length(found["columns"]).to_numpy().astype(np.int64) // 4
+    columns = np.frombuffer(b"".join(found["columns"].to_pylist()), "<u4")
+    del found
+    return fit_scorer(keys, columns, np.concatenate([[0], np.cumsum(sizes)]), drop, weight)
 
 
 def train(docs: DataFrame, reviews: DataFrame, training_rows: int = TRAINING_ROWS) -> LinearScorer:
