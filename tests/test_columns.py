@@ -29,8 +29,11 @@ def test_month_index_round_trip(spark):
     assert [r[0] for r in out] == ["2019-01", "2026-12"]
 
 
-def test_padded_code_guards_length(spark):
-    assert _one(spark, lambda x: c.padded_code(x, 8), ["9011100", "123456789", None]) == ["09011100", None, None]
+def test_exponents_of_any_size(spark):
+    zeros = "0" * 50
+    values = {"1e2147483647": 0, "5e-99999999999": 0, "1e99999999999": 0, "0e99999999999": 0, "-12e0000000000001": -120, "1.25e1": 12, "12e-1": 1,
+              "9223372036854775807e0": 2**63 - 1, "9223372036854775808e0": 0, f"0.{zeros}1e52": 10, f"1{zeros}e-49": 10, ".5e1": 5, "5.e1": 50}
+    assert _one(spark, c.whole_dollars, list(values)) == list(values.values())
 
 
 @pytest.mark.parametrize("raw,code", [(" ON ", "ON"), ("", "ZZ"), ("None", "ZZ"), ("NaN", "ZZ"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators import clean, reconcile
-from tradelens.plans.ingest import Release
+from tradelens.plans.ingest import IncompleteRelease, Release, ingest_release_job, read_staged
 
 MEMBERS = "archive string, position bigint, member string, header string, n_bytes bigint"
 LINES = ("archive string, member string, line_no bigint, ym string, hs_code string, country string, "
@@ -179,3 +179,29 @@ def test_archive_without_detail_member_is_reported(spark, small_dir, scratch):
         ingest_release_job(Release(members, t.detail_lines, t.control_lines, t.country_lines), f"{scratch}/out")
     batches = {tuple(r) for r in read_staged(spark, f"{scratch}/out/staged").select("release_year", "trade_type").distinct().collect()}
     assert (2025, "Import") not in batches and {(2025, "Export"), (2024, "Import")} <= batches
+
+
+def _staged(spark, members, lines, out):
+    release = Release(members, lines, spark.createDataFrame([], CONTROL), _lookup(spark))
+    return {(r.trade_type, r.province): r.value_cad for r in read_staged(spark, ingest_release_job(release, out)["staged"]).collect()}
+
+
+def test_exports_without_domestic_detail_are_staged_as_totals(spark, scratch):
+    """Then a healthy rerun into the same folder replaces them and clears the errors."""
+    lines = _detail(spark, [("imp", "202501", "123", "BR", "ON", "10"), ("tot", "202501", "1000000", "BR", None, "100"), ("dom", "202501", "1", "BR", "QC", "70")])
+    members = _members(spark)
+    renamed = F.when(F.col("member").startswith("TRDF020_"), "TRDF0207_other.csv").otherwise(F.col("member"))
+    errors = lambda: [r.archive for r in spark.read.parquet(f"{scratch}/errors").collect()]
+    assert _staged(spark, members.withColumn("member", renamed), lines, scratch) == {("Import", "ON"): 10, ("Export", None): 100}
+    assert errors() == ["trade_domexp_2025.zip"]
+    assert _staged(spark, members, lines, scratch) == {("Import", "ON"): 10, ("Export", "QC"): 70, ("Export", None): 30}
+    assert errors() == []
+
+
+def test_missing_imports_fail_after_the_rest_is_staged(spark, scratch):
+    lines = _detail(spark, [("tot", "202501", "1000000", "BR", None, "100")])
+    members = _members(spark, domestic=False).where("member not like 'TRDF014_%'")
+    for _ in range(2):  # a rerun meets the same folder
+        with pytest.raises(IncompleteRelease, match="trade_imp_2025.zip"):
+            _staged(spark, members, lines, scratch)
+    assert [r.value_cad for r in read_staged(spark, f"{scratch}/staged").collect()] == [100]

@@ -31,14 +31,16 @@ def strip(c: str | Column) -> Column:
 
 def _scientific(text: Column) -> Column:
     """The integer part of a number with an exponent, from its digits: those
-    before the decimal point once the exponent has moved it."""
-    part = lambda i: F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)$", i)
-    before = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    before the decimal point once the exponent has moved it. Null if that is
+    more than a whole number holds."""
+    part = lambda i: F.regexp_extract(text, r"^([+-]?)0*(\d*)\.?(\d*)[eE]([+-]?)0*(\d*)$", i)
+    size = F.when(F.length(part(5)) > 9, F.lit(1_000_000_000)).otherwise(F.coalesce(part(5).try_cast("int"), F.lit(0)))
     digits = F.concat(part(2), part(3))
-    # Forty digits are more than any whole number holds here; the cast then gives null.
-    kept = F.rpad(F.substring(digits, F.lit(1), before), F.least(before, F.lit(40)), "0")
-    kept = F.when(F.ltrim(digits, F.lit("0")) == "", F.lit("0")).otherwise(kept)
-    return F.when(before <= 0, F.lit(0).cast("bigint")).otherwise(F.concat(part(1), kept).try_cast("bigint"))
+    first = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))  # zeros before the first digit that counts
+    before = F.length(part(2)) + F.when(part(4) == "-", -size).otherwise(size) - first
+    # Forty digits are more than any whole number holds; the cast then gives null.
+    kept = F.rpad(F.substring(digits, first + 1, before), F.least(before, F.lit(40)), "0")
+    return F.when((before <= 0) | (first == F.length(digits)), F.lit(0).cast("bigint")).otherwise(F.concat(part(1), kept).try_cast("bigint"))
 
 
 def whole_dollars(c: str | Column) -> Column:
@@ -74,15 +76,6 @@ def month_label(idx: str | Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
 
 
-def padded_code(c: str | Column, width: int) -> Column:
-    """Zero-pad a product code to ``width``; null when it is null or longer.
-
-    ``lpad`` alone would silently truncate a long code, hence the guard.
-    """
-    c = col(c)
-    return F.when(F.length(c) <= width, F.lpad(c, width, "0"))
-
-
 def release_year(archive: str | Column) -> Column:
     """The four-digit year in an archive name such as ``trade_imp_2025.zip``."""
     return F.regexp_extract(col(archive), r"(\d{4})", 1).try_cast("int")

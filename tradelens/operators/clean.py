@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.columns import EXPORT, IMPORT, month_from_ym, release_year, whole_dollars
 from tradelens.session import small
-from tradelens.sources.release import RELEASE_ROLES, archive_kind, selected_members, year_country_names
+from tradelens.sources.release import RELEASE_ROLES, archive_kind, lookup_lines, selected_members, year_country_names
 
 IMPORTS, TOTAL_EXPORTS, DOMESTIC_EXPORTS = "imports", "total_exports", "domestic_exports"
 
@@ -35,12 +35,15 @@ def detail_members(members: DataFrame) -> DataFrame:
 
 def missing_detail(members: DataFrame) -> DataFrame:
     """Archives of a detail feed that hold no detail member: ``archive``,
-    ``release_year`` and ``trade_type``, the flow that they leave incomplete."""
+    ``release_year``, ``trade_type`` (the flow that they leave incomplete) and
+    ``is_main``: without imports or total exports the flow can't be staged,
+    while exports without the domestic part only lack their provinces."""
     archives = members.select("archive").distinct().withColumn("kind", archive_kind("archive")).where(
         F.col("kind").isin([r.kind for r in RELEASE_ROLES if r.role == "detail"]))
     missing = archives.join(small(detail_members(members)), "archive", "left_anti")
     trade_type = F.when(F.col("kind") == "trade_imp", IMPORT).otherwise(EXPORT)
-    return missing.select("archive", release_year("archive").alias("release_year"), trade_type.alias("trade_type"))
+    return missing.select("archive", release_year("archive").alias("release_year"), trade_type.alias("trade_type"),
+                          (F.col("kind") != "trade_domexp").alias("is_main"))
 
 
 def selected_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
@@ -58,6 +61,23 @@ def with_country_name(rows: DataFrame, country_lines: DataFrame) -> DataFrame:
         "country_name", F.coalesce(F.col("name"), other)).drop("name")
 
 
+def with_name_of_month(rows: DataFrame, country_lines: DataFrame) -> DataFrame:
+    """Add the name that the partner had in the row's month: a code may pass to
+    another country, and a country may change its name.
+
+    The names of a code, with their months, are one short list, so rows are
+    neither multiplied nor compared with names of other codes.
+    """
+    names = lookup_lines(country_lines).where(archive_kind("archive") == "trade_imp").groupBy(
+        release_year("archive").alias("release_year"), F.col("code").alias("country_code")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "first", "last", "name")), asc=False).alias("_names"))
+    month = F.replace("date", F.lit("-"), F.lit(""))
+    valid = F.filter("_names", lambda n: month.between(n["first"], n["last"]))
+    other = F.concat(F.lit("Other ("), F.coalesce(F.col("country_code"), F.lit("nan")), F.lit(")"))
+    return rows.join(small(names), ["release_year", "country_code"], "left").withColumn(
+        "country_name", F.coalesce(F.get(valid, F.lit(0))["name"], other)).drop("_names")
+
+
 def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: DataFrame) -> DataFrame:
     """The lines of :func:`typed_lines` with the partner's name."""
     return with_country_name(typed_lines(members, detail_lines), country_lines).select(
@@ -66,20 +86,26 @@ def clean_lines(members: DataFrame, detail_lines: DataFrame, country_lines: Data
 
 
 def typed_lines(members: DataFrame, detail_lines: DataFrame) -> DataFrame:
-    """Typed and cleaned lines of the selected detail members.
+    """Typed and cleaned lines of the selected detail members."""
+    return typed(selected_lines(members, detail_lines))
+
+
+def typed(lines: DataFrame, *keep: str) -> DataFrame:
+    """Raw lines with their ``release_year``, ``feed`` and code ``width``, typed
+    and cleaned; columns named in ``keep`` stay as they are.
 
     date ``YYYY-MM`` from the padded month key; product code zero-padded to the
     feed width (lines with a null or over-long code are dropped, see
     :func:`rejected_lines`); chapter; partner code; province with ``nan``/``<NA>``
     as null (always null for total exports); value in whole dollars.
     """
-    lines = selected_lines(members, detail_lines)
     code = F.when(F.length("hs_code") <= F.col("width"), F.lpad("hs_code", F.col("width"), "0"))
     lines = lines.withColumn("hs_padded", code).where(F.col("hs_padded").isNotNull())
     province = F.when(F.col("feed") == TOTAL_EXPORTS, F.lit(None).cast("string")).otherwise(
         F.when(F.col("province").isin("nan", "<NA>"), F.lit(None).cast("string")).otherwise(F.col("province"))
     )
     return lines.select(
+        *keep,
         "archive",
         "member",
         "line_no",

@@ -28,6 +28,7 @@ class Release:
     detail_lines: DataFrame
     control_lines: DataFrame
     country_lines: DataFrame
+    names_by_month: bool = False  # name partners as they were called in each month
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -39,9 +40,13 @@ class Release:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Staged facts of every release year: summed by partner code, named last."""
-        facts = clean.ingest_facts(clean.typed_lines(self.members, self.detail_lines), self.members)
-        return clean.with_country_name(facts, self.country_lines).select(*STAGED_COLUMNS)
+        """Staged facts of every release year."""
+        return self.facts_of(clean.typed_lines(self.members, self.detail_lines))
+
+    def facts_of(self, lines: DataFrame) -> DataFrame:
+        """Staged facts of some of the typed lines: summed by partner code, named last."""
+        named = clean.with_name_of_month if self.names_by_month else clean.with_country_name
+        return named(clean.ingest_facts(lines, self.members), self.country_lines).select(*STAGED_COLUMNS)
 
     @cached_property
     def control(self) -> DataFrame:
@@ -54,16 +59,19 @@ class Release:
 
 
 class IncompleteRelease(RuntimeError):
-    """Some archives held no detail member. The other batches were written."""
+    """Imports or total exports of some year are missing. All else was written."""
 
 
 def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     """Write the staged batches and the reconciliation report under ``out``.
 
-    A release year and flow for which an archive lacks its detail member is
-    left out, so that no partial year replaces a whole one. Such archives are
-    listed in ``errors`` under ``out``, and once everything else is written
-    :class:`IncompleteRelease` is raised.
+    Archives without a detail member are listed in ``errors`` under ``out``
+    (an empty table if there are none). If one holds the imports or the total
+    exports of a year, that year and flow is left out, so that no partial year
+    replaces a whole one, and :class:`IncompleteRelease` is raised once
+    everything else is written. Exports without their domestic part are staged
+    as totals without a province. A rerun into the same folder replaces what it
+    stages, the report and the errors.
 
     The staged facts are one aggregation of the cleaned lines' contributions
     (no intermediate rollup: it would be nearly as large as the lines). The
@@ -72,16 +80,16 @@ def ingest_release_job(release: Release, out: str) -> dict[str, str]:
     """
     facts = release.facts
     errors = clean.missing_detail(release.members)
-    failed = errors.collect()  # a few archives a year
+    failed = sorted(r.archive for r in errors.where("is_main").collect())  # a few archives a year
     if failed:
-        facts = facts.join(errors.select("release_year", "trade_type").distinct(), ["release_year", "trade_type"], "left_anti")
-    staged, report_path = f"{out}/staged", f"{out}/reconciliation"
-    write_staged_batches(facts.select(*STAGED_COLUMNS), staged)
-    write_reconciliation(release.reconciliation, report_path)
+        facts = facts.join(errors.where("is_main").select("release_year", "trade_type").distinct(), ["release_year", "trade_type"], "left_anti")
+    paths = {name: f"{out}/{name}" for name in ("staged", "reconciliation", "errors")}
+    write_staged_batches(facts.select(*STAGED_COLUMNS), paths["staged"])
+    write_reconciliation(release.reconciliation, paths["reconciliation"])
+    errors.drop("is_main").coalesce(1).write.mode("overwrite").parquet(paths["errors"])
     if failed:
-        errors.write.parquet(f"{out}/errors")
-        raise IncompleteRelease("no detail member in " + ", ".join(sorted(r.archive for r in failed)))
-    return {"staged": staged, "reconciliation": report_path}
+        raise IncompleteRelease("no detail member in " + ", ".join(failed))
+    return paths
 
 
 def write_reconciliation(report: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ class Refresh:
     rewritten_years: list[int]
     without_release: list[tuple[int, str]]  # chosen year and flow that no release covers
     without_detail: list[str]  # archives that hold no detail member
-    late_rows: int  # facts dated in a year that was not chosen, left out
+    late_rows: int  # facts of the ingested releases dated in a year that was not chosen, left out
 
 
 def _loadable(members: DataFrame) -> set[tuple[int, str]]:
@@ -60,7 +60,10 @@ def refresh_store(spark: SparkSession, release: Release, store: str, out: str, s
     if not covered:
         return Refresh([], missing, without_detail, 0)
 
-    facts = cut_lineage(with_year(release.facts), "refresh-facts")
+    # Only lines of the chosen years' months are summed, and late ones that their releases hold.
+    lines = clean.typed_lines(release.members, release.detail_lines)
+    in_chosen = F.coalesce(F.substring("date", 1, 4).try_cast("int").isin(chosen), F.lit(False))
+    facts = cut_lineage(with_year(release.facts_of(lines.where(in_chosen | F.col("release_year").isin(chosen)))), "refresh-facts")
     is_covered = F.broadcast(literal_frame(spark, covered, "year int, trade_type string"))
     late = facts.where(~F.coalesce(F.col("year").isin(chosen), F.lit(False))).count()
     # A late line of a later release adds to its key; the newest release names the partner.

@@ -12,8 +12,6 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 FACT_COLUMNS = ["date", "trade_type", "hs2", "country_code", "country_name", "province", "value_cad"]
-FACT_KEY = ["date", "trade_type", "hs2", "country_code", "province"]
-LEGACY_KEY = ["date", "trade_type", "country_name"]
 
 FACTS = _struct(
     ("date", S), ("trade_type", S), ("hs2", S), ("country_code", S),
@@ -54,6 +52,9 @@ PUBLISHED_FORECASTS = _struct(
     ("forecast", L), ("lower80", L), ("upper80", L), ("lower95", L), ("upper95", L), ("naive", L),
 )
 
+# Releases as raw text: one row per line of a member, for each delivery of an archive.
+RELEASE_TEXT = _struct(("archive", S), ("delivered_at", S), ("member", S), ("line_no", L), ("line", S))
+
 TABLES: dict[str, T.StructType] = {
     "fact_store": FACTS,
     "staged_batches": STAGED_BATCHES,
@@ -67,4 +68,5 @@ TABLES: dict[str, T.StructType] = {
     "product_names": PRODUCT_NAMES,
     "published_forecasts": PUBLISHED_FORECASTS,
     "later_store": FACTS,
+    "release_text": RELEASE_TEXT,
 }

@@ -94,13 +94,27 @@ def select_members(members: DataFrame, roles: tuple[Role, ...] = RELEASE_ROLES)
     return selected_members(members, roles).select("archive", "role", "release_year", "member", "position")
 
 
-def header_mapping(members: DataFrame) -> DataFrame:
-    """Map every CSV header column to a standard detail column.
+def standard_column(name) -> F.Column:
+    """The standard detail column that a header's column name means, or null.
 
     Rules, first match wins, on the lower-cased name: ``year``/``mois`` → ym;
     starts with ``hs`` → hs_raw; ``country``/``pays`` → country_code;
     ``province``; ``state``/``tat`` → state; ``value``/``valeur`` → value_cad.
     """
+    n = F.lower(name)
+    return (
+        F.when(n.contains("year") | n.contains("mois"), "ym")
+        .when(n.startswith("hs"), "hs_raw")
+        .when(n.contains("country") | n.contains("pays"), "country_code")
+        .when(n.contains("province"), "province")
+        .when(n.contains("state") | n.contains("tat"), "state")
+        .when(n.contains("value") | n.contains("valeur"), "value_cad")
+    )
+
+
+def header_mapping(members: DataFrame) -> DataFrame:
+    """Map every CSV header column to a standard detail column (see
+    :func:`standard_column`)."""
     headers = (
         members.where(F.col("header").isNotNull())
         .groupBy("archive", "member")
@@ -111,17 +125,8 @@ def header_mapping(members: DataFrame) -> DataFrame:
         "member",
         F.posexplode(F.split(F.regexp_replace("header", f"^{BOM}", ""), ",", -1)).alias("pos", "name"),
     )
-    n = F.lower("name")
-    target = (
-        F.when(n.contains("year") | n.contains("mois"), "ym")
-        .when(n.startswith("hs"), "hs_raw")
-        .when(n.contains("country") | n.contains("pays"), "country_code")
-        .when(n.contains("province"), "province")
-        .when(n.contains("state") | n.contains("tat"), "state")
-        .when(n.contains("value") | n.contains("valeur"), "value_cad")
-    )
     mapped = cols.select(
-        "archive", "member", (F.col("pos") + 1).cast("int").alias("column_no"), "name", target.alias("target")
+        "archive", "member", (F.col("pos") + 1).cast("int").alias("column_no"), "name", standard_column("name").alias("target")
     )
     same = Window.partitionBy("archive", "member", "target")
     return mapped.withColumn(
@@ -129,23 +134,24 @@ def header_mapping(members: DataFrame) -> DataFrame:
     )
 
 
-# A lookup line: code, number, two six-digit validity dates, then the English
-# name, which ends at a run of three or more white-space characters.
-_LOOKUP_LINE = r"(?U)^([A-Z]{2})\s+\d+\s+\d{6}\s+\d{6}\s+(.+?)(?:\s{3,}|$)"
+# A lookup line: code, number, the first and last month that it is valid, then
+# the English name, which ends at a run of three or more white-space characters.
+_LOOKUP_LINE = r"(?U)^([A-Z]{2})\s+\d+\s+(\d{6})\s+(\d{6})\s+(.+?)(?:\s{3,}|$)"
+
+
+def lookup_lines(country_lines: DataFrame) -> DataFrame:
+    """The lines of lookup texts that name a partner: ``archive``, ``line_no``,
+    ``code``, ``name``, and the months ``first`` to ``last`` (``YYYYMM``)."""
+    line = F.regexp_replace("line", f"^{BOM}", "")
+    counting = country_lines.select("archive", "line_no", line.alias("line")).where((F.length("line") >= 10) & F.col("line").rlike(_LOOKUP_LINE))
+    part = lambda i: F.regexp_extract("line", _LOOKUP_LINE, i)
+    return counting.select("archive", "line_no", part(1).alias("code"), part(2).alias("first"), part(3).alias("last"), strip(part(4)).alias("name"))
 
 
 def country_lookup(country_lines: DataFrame) -> DataFrame:
     """One English name per (archive, two-letter code); the last counting
     line of a code wins, validity dates are ignored."""
-    line = F.regexp_replace("line", f"^{BOM}", "")
-    parsed = country_lines.select("archive", "line_no", line.alias("line")).where(F.length("line") >= 10)
-    parsed = parsed.where(F.col("line").rlike(_LOOKUP_LINE)).select(
-        "archive",
-        "line_no",
-        F.regexp_extract("line", _LOOKUP_LINE, 1).alias("code"),
-        strip(F.regexp_extract("line", _LOOKUP_LINE, 2)).alias("name"),
-    )
-    return parsed.groupBy("archive", "code").agg(F.max_by("name", "line_no").alias("name"))
+    return lookup_lines(country_lines).groupBy("archive", "code").agg(F.max_by("name", "line_no").alias("name"))
 
 
 def year_country_names(country_lines: DataFrame) -> DataFrame:

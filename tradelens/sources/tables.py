@@ -61,6 +61,3 @@ def scan_facts(spark: SparkSession, path: str, columns: list[str] | None = None)
     df = read_table(spark, path, FACTS)
     return df.select(*(columns or FACT_COLUMNS))
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
