@@ -63,22 +63,31 @@ def import_dependence(lines: DataFrame, product_names: DataFrame) -> DataFrame:
         (F.col("squares") / (total * total)).alias("concentration"))
 
 
-def trade_change_drivers(facts: DataFrame) -> DataFrame:
-    """Change of each flow, partner and chapter from one year to the next, and
-    what it contributes to the flow's growth in percent.
+def current_year(facts: DataFrame) -> tuple[dict[int, tuple[int, int]], int, int]:
+    """Imports and exports of each month (a short list), and the first and last
+    month index of the current year.
 
-    The current year ends with the latest month, or the one before if the
-    latest looks partial: below half the median of the three months before it.
+    It ends with the latest month, or the one before if the latest looks
+    partial: below half the median of the three months before it.
     """
     flows = facts.where(F.col("trade_type").isin(IMPORT, EXPORT))
-    months = {r.m: r for r in flows.groupBy(month_index("date").alias("m")).agg(*flow_sums()).collect() if r.m is not None}
+    months = {r.m: (r.imports, r.exports) for r in flows.groupBy(month_index("date").alias("m")).agg(*flow_sums()).collect() if r.m is not None}
     last = max(months, default=0)
-    total = [months[m].imports + months[m].exports if m in months else 0 for m in range(last - 3, last + 1)]
+    total = [sum(months.get(m, (0, 0))) for m in range(last - 3, last + 1)]
     usual = median(total[:3])
     if months and last - min(months) >= 5 and usual > 0 and total[3] < usual / 2:
         last -= 1
-    year_before = range(last - 2 * SEASON + 1, last - SEASON + 1)
-    base = {flow: sum(months[m][column] for m in year_before if m in months) for flow, column in ((IMPORT, "imports"), (EXPORT, "exports"))}
+    return months, last - SEASON + 1, last
+
+
+def trade_change_drivers(facts: DataFrame) -> DataFrame:
+    """Change of each flow, partner and chapter from one year to the next, and
+    what it contributes to the flow's growth in percent. The current year is
+    that of :func:`current_year`."""
+    flows = facts.where(F.col("trade_type").isin(IMPORT, EXPORT))
+    months, first, last = current_year(facts)
+    year_before = range(first - SEASON, first)
+    base = {flow: sum(months[m][i] for m in year_before if m in months) for i, flow in enumerate((IMPORT, EXPORT))}
 
     rows = between_months(flows, year_before[0], last)
     current, v = month_index("date") > year_before[-1], F.col("value_cad")

@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import clean, coverage, insights, merge, reconcile, reports, series
+from tradelens.operators import audit, clean, coverage, insights, merge, partners, reconcile, reports, series
+from tradelens.plans import deliveries
 from tradelens.plans.forecasting import ForecastRun, forecast_report_job
 from tradelens.plans.ingest import Release, ingest_release_job, read_staged, write_reconciliation
 from tradelens.plans.publish import publish_datasets as publish
@@ -24,6 +25,7 @@ from tradelens.plans.refresh import refresh_store as refresh
 from tradelens.schema import FACT_COLUMNS
 from tradelens.session import cut_lineage, work_dir
 from tradelens.sources import release as rel
+from tradelens.sources import release_text
 from tradelens.sources.store import create_store, merge_into_store, read_store
 from tradelens.sources.tables import Tables, scan_facts as read_facts
 
@@ -106,6 +108,34 @@ def ingest_release(spark: SparkSession, base: str) -> DataFrame:
     return read_staged(spark, paths["staged"])
 
 
+def audit_releases(spark: SparkSession, base: str) -> DataFrame:
+    """Check every release before it is loaded, and write which archives hold
+    no detail member."""
+    t = Tables(spark, base)
+    clean.missing_detail(t.release_members).write.parquet(f"{work_dir(spark, 'audit_releases')}/errors")
+    return audit.audit_releases(t.release_members, t.detail_lines, t.country_lines)
+
+
+def read_release_text(spark: SparkSession, base: str) -> DataFrame:
+    """The detail lines of every delivered release, as fields."""
+    return release_text.read_release_text(Tables(spark, base).release_text)
+
+
+def load_release_text(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the last delivery of every release straight from its text."""
+    release = deliveries.latest_release(Tables(spark, base).release_text)
+    return read_staged(spark, ingest_release_job(release, work_dir(spark, "load_release_text"))["staged"])
+
+
+def revised_months(spark: SparkSession, base: str) -> DataFrame:
+    """The months that later deliveries revised; the release years to load
+    again are written beside the state that the next run compares with."""
+    root = work_dir(spark, "revised_months")
+    revised = deliveries.revised_months(spark, Tables(spark, base).release_text, f"{root}/state")
+    deliveries.years_to_load_again(revised).write.parquet(f"{root}/years")
+    return revised
+
+
 # ------------------------------------------------------------------ store --
 
 def scan_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -299,6 +329,25 @@ def forecast_realized_error(spark: SparkSession, base: str) -> DataFrame:
     return insights.forecast_realized_error(t.published_forecasts, t.later_store)
 
 
+def partner_history(spark: SparkSession, base: str) -> DataFrame:
+    """One continuous history per partner, across names and legacy years."""
+    t = Tables(spark, base)
+    return partners.partner_history(t.fact_store, merge.merge_legacy_facts(t.legacy_batches))
+
+
+def partner_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    """Where exports exceed or fall short of overall export strength."""
+    return partners.partner_opportunities(_facts(Tables(spark, base)))
+
+
+def recent_month_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """What recent months will finally be worth. How far such estimates and the
+    raw values were off in the earlier snapshot is written beside."""
+    t = Tables(spark, base)
+    partners.estimate_errors(t.fact_store, t.later_store).write.parquet(f"{work_dir(spark, 'recent_month_estimates')}/errors")
+    return partners.recent_month_estimates(t.fact_store, t.later_store)
+
+
 # ----------------------------------------------------------------- series --
 
 def _series(spark: SparkSession, base: str) -> DataFrame:

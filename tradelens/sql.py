@@ -7,7 +7,7 @@ them. The tests run them with DuckDB and compare them with the Spark results.
 
 from __future__ import annotations
 
-from tradelens.operators import insights_sql, merge_sql, release_sql, reports_sql, series_sql
+from tradelens.operators import insights_sql, merge_sql, partners_sql, release_sql, reports_sql, series_sql
 from tradelens.plans.refresh_sql import REFRESH_STORE_SQL
 
 
@@ -63,6 +63,10 @@ def oracle_queries() -> dict[str, str]:
         "import_dependence": insights_sql.IMPORT_DEPENDENCE_SQL,
         "trade_change_drivers": insights_sql.TRADE_CHANGE_DRIVERS_SQL,
         "forecast_realized_error": insights_sql.FORECAST_REALIZED_ERROR_SQL,
+        "partner_history": partners_sql.PARTNER_HISTORY_SQL,
+        "partner_opportunities": partners_sql.PARTNER_OPPORTUNITIES_SQL,
+        "recent_month_estimates": partners_sql.RECENT_MONTH_ESTIMATES_SQL,
+        "audit_releases": partners_sql.AUDIT_RELEASES_SQL,
         "bilateral_series": series_sql.BILATERAL_SERIES_SQL,
         "drop_partial_month": series_sql.DROP_PARTIAL_MONTH_SQL,
         "recent_history": series_sql.RECENT_HISTORY_SQL,
