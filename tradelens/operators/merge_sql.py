@@ -149,3 +149,38 @@ SELECT date, trade_type,
        CAST(sum(value_cad) - coalesce(sum(stored_value), 0) AS BIGINT) AS delta
 FROM touched GROUP BY date, trade_type
 """
+
+# The stream must end with the batch merge of the fact table and the staged
+# batches (no legacy rows): the last arrival per fact key wins.
+INCREMENTAL_INGEST_SQL = """
+WITH staged AS (
+    SELECT file_name, row_index, date, trade_type, hs2, country_code, country_name, province,
+           CASE WHEN regexp_matches(regexp_replace(value_cad, '^\\s+|\\s+$', '', 'g'),
+                                    '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                THEN CAST(trunc(CAST(regexp_replace(value_cad, '^\\s+|\\s+$', '', 'g') AS DOUBLE)) AS BIGINT)
+                ELSE 0 END AS value_cad
+    FROM staged_batches),
+rows AS (
+    SELECT 0 AS src, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS row_index,
+           date, trade_type, hs2, country_code, country_name, province, value_cad FROM fact_store
+    UNION ALL
+    SELECT 1, file_name, row_index, date, trade_type, hs2, country_code, country_name, province, value_cad
+    FROM staged),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date, trade_type, hs2, country_code, province
+                                 ORDER BY src DESC, file_name DESC NULLS LAST, row_index DESC NULLS LAST) AS rn
+    FROM rows)
+SELECT date, trade_type, hs2, country_code, country_name, province, value_cad FROM ranked WHERE rn = 1
+"""
+
+CURRENT_TOTALS_SQL = f"""
+WITH final AS ({INCREMENTAL_INGEST_SQL}),
+code AS (SELECT *, trim(province, ' ' || chr(9) || chr(10)) AS p FROM final WHERE trade_type IN ('Import', 'Export')),
+m AS (
+    SELECT 'partner' AS dimension, country_name AS member, date, trade_type, value_cad FROM code
+    UNION ALL SELECT 'chapter', hs2, date, trade_type, value_cad FROM code
+    UNION ALL SELECT 'province', CASE WHEN p IS NULL OR lower(p) IN ('', 'none', 'nan') THEN 'ZZ' ELSE p END, date, trade_type, value_cad FROM code)
+SELECT dimension, member, date, CAST(coalesce(sum(value_cad) FILTER (WHERE trade_type = 'Import'), 0) AS BIGINT) AS imports,
+       CAST(coalesce(sum(value_cad) FILTER (WHERE trade_type = 'Export'), 0) AS BIGINT) AS exports
+FROM m GROUP BY 1, 2, 3
+"""

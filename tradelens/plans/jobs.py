@@ -28,6 +28,7 @@ from tradelens.sources import release as rel
 from tradelens.sources import release_text
 from tradelens.sources.store import create_store, merge_into_store, read_store
 from tradelens.sources.tables import Tables, scan_facts as read_facts
+from tradelens.streaming import arrivals, incremental, totals
 
 DEFAULT_AS_OF = dt.date(2026, 12, 15)
 DEFAULT_RUN_TIME = dt.datetime(2026, 12, 15, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -190,6 +191,33 @@ def merge_facts(spark: SparkSession, base: str) -> DataFrame:
     return read_store(spark, store).select(*FACT_COLUMNS)
 
 
+def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Fold the staged batches into a store, built from the fact table, as they
+    stream in file by file, and return it."""
+    t = Tables(spark, base)
+    root = work_dir(spark, "incremental_ingest")
+    create_store(t.fact_store, f"{root}/store")
+    incremental.incremental_ingest(spark, t.path("staged_batches"), f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return incremental.store_facts(spark, f"{root}/store")
+
+
+def current_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly totals by partner, chapter and province, kept current while the
+    staged batches stream in."""
+    t = Tables(spark, base)
+    root = work_dir(spark, "current_totals")
+    create_store(t.fact_store, f"{root}/store")
+    totals.keep_totals(spark, t.path("staged_batches"), f"{root}/store", f"{root}/totals", f"{root}/checkpoint").awaitTermination()
+    return totals.current_totals(spark, f"{root}/totals")
+
+
+def incomplete_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months whose feeds did not all arrive in time, by the stream of releases."""
+    root = work_dir(spark, "incomplete_months")
+    arrivals.watch_arrivals(spark, Tables(spark, base).path("release_text"), root, f"{root}/checkpoint").awaitTermination()
+    return arrivals.incomplete_months(spark, root)
+
+
 def refresh_store(spark: SparkSession, base: str) -> DataFrame:
     """Build a store from the fact table, load the release years that it needs
     and return it."""

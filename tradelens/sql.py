@@ -37,6 +37,8 @@ def oracle_queries() -> dict[str, str]:
         "scan_batches": merge_sql.SCAN_BATCHES_SQL,
         "merge_legacy_facts": merge_sql.MERGE_LEGACY_FACTS_SQL,
         "merge_facts": merge_sql.MERGE_FACTS_SQL,
+        "incremental_ingest": merge_sql.INCREMENTAL_INGEST_SQL,
+        "current_totals": merge_sql.CURRENT_TOTALS_SQL,
         "refresh_store": REFRESH_STORE_SQL,
         "revision_impact": merge_sql.REVISION_IMPACT_SQL,
         "display_columns": reports_sql.DISPLAY_COLUMNS_SQL,
