@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import audit, clean, coverage, insights, merge, partners, reconcile, reports, series
+from tradelens.operators import audit, clean, coherent, coverage, insights, merge, partners, reconcile, reports, series
 from tradelens.plans import deliveries
 from tradelens.plans.forecasting import ForecastRun, forecast_report_job
 from tradelens.plans.ingest import Release, ingest_release_job, read_staged, write_reconciliation
@@ -451,5 +451,13 @@ def degraded_series(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).degraded
 
 
+def coherent_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts by partner, chapter and flow that add up to their totals. The
+    error of a backtest, before and after they were made to agree, is written beside."""
+    facts = _facts(Tables(spark, base))
+    coherent.coherence_backtest(facts).write.parquet(f"{work_dir(spark, 'coherent_forecast')}/backtest")
+    return coherent.coherent_forecast(facts)
+
+
 def forecast_report(spark: SparkSession, base: str) -> DataFrame:
     return forecast_report_job(_facts(Tables(spark, base)), DEFAULT_RUN_TIME)
