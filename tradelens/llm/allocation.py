@@ -9,16 +9,27 @@ import numpy as np
 _NUMPY_LIMIT = 10**9  # numpy draws hypergeometric numbers up to this population
 
 
-def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """How many of ``draws`` items taken from ``good + bad`` are good. Beyond
-    numpy's limit the normal approximation, whose error is then far below one
-    part in ten thousand of the spread, rounded into the possible range."""
+def draw_by_weight(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """A hypergeometric number from its probabilities, which follow from each
+    other outwards from the most likely one. Those more than twelve standard
+    deviations away, together below 10^-30, are left out."""
     total = good + bad
-    if total < _NUMPY_LIMIT:
-        return int(rng.hypergeometric(good, bad, draws)) if draws else 0
-    mean = draws * good / total
-    spread = math.sqrt(mean * (bad / total) * ((total - draws) / (total - 1)))
-    return min(max(round(rng.normal(mean, spread)), draws - bad, 0), good, draws)
+    least, most = max(0, draws - bad), min(good, draws)
+    middle = min(max((draws + 1) * (good + 1) // (total + 2), least), most)
+    width = 12 * math.isqrt(draws * good * bad * (total - draws) // (total**2 * max(1, total - 1)) + 1) + 12
+    counts = np.arange(max(least, middle - width), min(most, middle + width) + 1)
+    k = counts[:-1].astype(np.float64)
+    steps = np.log((good - k) * (draws - k)) - np.log((k + 1) * (bad - draws + k + 1))
+    log = np.concatenate([[0.0], np.cumsum(steps)])
+    weights = np.cumsum(np.exp(log - log.max()))
+    return int(counts[min(np.searchsorted(weights, rng.random() * weights[-1], side="right"), len(counts) - 1)])
+
+
+def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` items taken from ``good + bad`` are good."""
+    if not draws or not good:
+        return 0
+    return int(rng.hypergeometric(good, bad, draws)) if good + bad < _NUMPY_LIMIT else draw_by_weight(rng, good, bad, draws)
 
 
 def split_counts(groups: list[int], places: list[int], rng: np.random.Generator) -> list[list[int]]:

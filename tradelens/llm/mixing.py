@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.allocation import running_totals, split_counts
 from tradelens.llm.sharding import even_sizes
-from tradelens.session import cut_lineage, literal_frame
+from tradelens.session import cut_lineage, literal_frame, small
 
 WEIGHTS = (5, 2, 1)
 MIXTURE_SHARE = 1.5  # words in the mixture, as a share of all words
 MOST_PASSES = 2  # no document is taken more often
-BLOCKS = 4_096  # blocks of all sources together, about
+BLOCKS = 4_096  # blocks of all sources together, about; more if they would have over BLOCK_ROWS documents
+BLOCK_ROWS = 50_000
 OUTPUT_SHARDS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -80,10 +81,11 @@ def mixture_draws(docs: DataFrame, seed: int = 0, source_column: str = "source",
         return docs.withColumns({"size": F.lit(0).cast("long"), "source_size": F.lit(0).cast("long"), "target": F.lit(0.0),
                                  "draws": F.array().cast("array<struct<shard:int,order:bigint>>")})
     total = sum(r["source_size"] for r in sources)
+    all_blocks = max(BLOCKS, rows.count() // BLOCK_ROWS)
     plan = []
     for number, r in enumerate(sources):
         passes = r["target"] / r["source_size"] if r["source_size"] else 0.0
-        plan.append((number, r["source"], r["source_size"], r["target"], max(1, round(BLOCKS * r["source_size"] / max(1, total))),
+        plan.append((number, r["source"], r["source_size"], r["target"], max(1, round(all_blocks * r["source_size"] / max(1, total))),
                      int(passes), r["target"] - int(passes) * r["source_size"]))
     plan_schema = "number int, source string, source_size bigint, target double, blocks bigint, passes int, rest double"
     plans = F.broadcast(literal_frame(spark, plan, plan_schema))
@@ -110,10 +112,12 @@ def mixture_draws(docs: DataFrame, seed: int = 0, source_column: str = "source",
     shuffled = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(seed), "number", "pass", "block"), "pass", "block")
     turns = turns.withColumn("turn", F.row_number().over(shuffled))
     shard = F.size(F.filter(F.split("ends", ",").cast("array<bigint>"), lambda end: end < F.col("turn")))
-    chosen = turns.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("pass", shard.alias("shard")))).alias("_turns"))
+    # Turns beyond what the tree dealt to all shards are nobody's.
+    turns = turns.withColumn("shard", shard).where(F.col("shard") < output_shards)
+    chosen = turns.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("_turns"))
     blocks = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block")).join(chosen, ["number", "block"], "left").select(
         F.col("source").alias("_name"), F.col("block").alias("_block"), "_turns", "passes", "last_block", "cut")
-    blocks = F.broadcast(cut_lineage(blocks, "block-shards"))  # about BLOCKS rows, and one for each small source
+    blocks = small(cut_lineage(blocks, "block-shards"))
 
     out = sized.join(plans.select(F.col("source").alias("_key"), "source_size", "target", "blocks"), F.col("_source").eqNullSafe(F.col("_key")))
     out = out.withColumn("_own", F.pmod("_at", "blocks"))
@@ -124,10 +128,13 @@ def mixture_draws(docs: DataFrame, seed: int = 0, source_column: str = "source",
     return out.select(*own, "size", "source_size", "target", draws.alias("draws"))
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
     """The mixture: a row of ``docs`` for each time that it is taken, with its
-    output ``mix_shard`` and its ``mix_order`` there. To write the shards, part
-    the rows by the one and sort them by the other."""
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_shard", "mix_order")]
-    drawn = mixture_draws(docs, **options).withColumn("_draw", F.explode("draws"))
-    return drawn.select(*columns, F.col("_draw.shard").alias("mix_shard"), F.col("_draw.order").alias("mix_order"))
+    output ``mix_shard`` and its ``mix_order`` there; columns of these names are
+    replaced, all others stay. To write the shards, part the rows by the one and
+    sort them by the other."""
+    docs = docs.drop("mix_shard", "mix_order")
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}  # apart from the columns that the draws add
+    drawn = mixture_draws(docs.withColumnsRenamed(own), source_column=own[source_column], text_column=own[text_column], **options)
+    drawn = drawn.withColumn("_draw", F.explode("draws"))
+    return drawn.select(*(F.col(n).alias(c) for c, n in own.items()), F.col("_draw.shard").alias("mix_shard"), F.col("_draw.order").alias("mix_order"))

@@ -77,9 +77,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mixture of sources takes from each document."""
+    """How many words the mixture of sources takes from each document, and the
+    output shards that get them."""
     draws = mixing.mixture_draws(_table(spark, folder, "documents"))
-    return draws.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return draws.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
+                        F.col("draws.shard").alias("shards"))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

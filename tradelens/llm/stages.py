@@ -32,8 +32,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixture of sources: some documents once, some twice, some not."""
-    return mixing.mix_sources(docs).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The mixture of sources: some documents once, some twice, some not. Its
+    output shards lie one after the other, each in random order."""
+    mixed = mixing.mix_sources(docs).repartitionByRange(mixing.OUTPUT_SHARDS, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")
+    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
