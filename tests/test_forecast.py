@@ -69,7 +69,7 @@ def test_end_to_end_run_on_made_up_partners(spark):
 
 def test_final_forecast_clamps_and_rounds_half_even(spark):
     fits = spark.createDataFrame(
-        [("BR", "total", "2019-01", 0, 59, h, True, v, v, v, v, v, 0.0, -0.4, -0.6, 0.01)
+        [("BR", "total", "2019-01", 0, 59, h, True, v, v, v, v, v, 0.0, -0.4, -0.6, 0.01, None, None)
          for h, v in ((1, -3.0), (2, 2.5), (3, 3.5))],
         fc.FIT_SCHEMA)
     cuts = spark.createDataFrame([("BR", "total", "2019-01", 60)], "country_code string, series string, start string, n_cut int")
@@ -104,7 +104,7 @@ def _airline_facts(spark, code, seed, n=84):
 
 def test_backtest_metrics_match_brute_force(spark):
     run = ForecastRun(spark.createDataFrame(_airline_facts(spark, "AA", 1), FACTS))
-    folds = {(r.start, r.origin, r.h): (r.actual, r.naive) for r in run.folds.where("series = 'imports'").collect()}
+    folds = {(r.start, r.origin, r.h): (r.actual, r.naive) for r in sr.rolling_origins(run.cuts).where("series = 'imports'").collect()}
     fits = [r for r in run.fits.where("series = 'imports'").collect() if (r.start, r.origin, r.h) in folds]
     expected = {}
     for r in fits:

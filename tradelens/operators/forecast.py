@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradelens.functions import sarima
 from tradelens.functions.columns import month_label
 from tradelens.session import literal_frame
-from tradelens.operators.series import HORIZON, TRAINING_STARTS, Start, history_array
+from tradelens.operators.series import HORIZON, SEASON, TRAINING_STARTS, Start, history_array
 
 RELIABLE_MAPE = 15.0
 
@@ -44,7 +44,7 @@ MODEL_ORDERS: tuple[Order, ...] = (Order(False), Order(True))
 FIT_SCHEMA = (
     "country_code string, series string, start string, cand_no int, origin int, h int, ok boolean, "
     "forecast double, lower80 double, upper80 double, lower95 double, upper95 double, "
-    "phi double, theta double, seasonal_theta double, sigma2 double"
+    "phi double, theta double, seasonal_theta double, sigma2 double, actual double, naive double"
 )
 
 
@@ -60,7 +60,7 @@ def candidates(spark, starts: tuple[Start, ...] = TRAINING_STARTS, orders: tuple
 
 def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["country_code", "series", "start", "cand_no", "origin", "h", "ok",
-            "forecast", "lower80", "upper80", "lower95", "upper95", "phi", "theta", "seasonal_theta", "sigma2"]
+            "forecast", "lower80", "upper80", "lower95", "upper95", "phi", "theta", "seasonal_theta", "sigma2", "actual", "naive"]
     for pdf in batches:
         parts = []
         for r in pdf.itertuples(index=False):
@@ -81,6 +81,9 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     bands, params, sigma2 = res
                     vals.append(np.column_stack([bands, np.tile(np.r_[params, sigma2], (h, 1))]))
             v = np.vstack(vals)
+            # Months without data count as 0 here, and those beyond the series are unknown.
+            known = np.concatenate([np.full(SEASON, np.nan), np.nan_to_num(y), np.full(HORIZON, np.nan)])
+            target = np.concatenate(o_col) + np.concatenate(h_col) + SEASON
             parts.append(pd.DataFrame({
                 "country_code": r.country_code, "series": r.series, "start": r.start,
                 "cand_no": np.int32(r.cand_no),
@@ -88,6 +91,7 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "ok": np.concatenate(ok_col),
                 "forecast": v[:, 0], "lower80": v[:, 1], "upper80": v[:, 2], "lower95": v[:, 3], "upper95": v[:, 4],
                 "phi": v[:, 5], "theta": v[:, 6], "seasonal_theta": v[:, 7], "sigma2": v[:, 8],
+                "actual": known[target], "naive": known[target - SEASON],
             }))
         yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
 
@@ -104,7 +108,8 @@ def fit_table(cuts: DataFrame, tasks: int | None = None,
     Origins ``min_train .. n-2`` are the backtest folds; origin ``n-1`` is the
     final refit on the whole cut series, forecasting ``HORIZON`` months.
     ``ok`` is false for a failed fit (non-positive value in the window or a
-    non-finite result).
+    non-finite result). ``actual`` and ``naive`` are the target month's value
+    and that of a year before, where the cut series has them.
     """
     spark = cuts.sparkSession
     grid = F.broadcast(candidates(spark, starts, orders))  # a parameter list
@@ -131,13 +136,12 @@ def sarima_forecast(fits: DataFrame, cuts: DataFrame, spark_candidates: DataFram
     )
 
 
-def backtest_metrics(fits: DataFrame, folds: DataFrame) -> DataFrame:
+def backtest_metrics(fits: DataFrame) -> DataFrame:
     """Per series, candidate and horizon: model MAPE and MAE and baseline MAPE
     over the folds whose fit succeeded (a failed fit drops its origin for the
     baseline too). Folds with a non-positive actual are skipped; a horizon
     without errors is null."""
-    f = folds.join(fits, ["country_code", "series", "start", "origin", "h"])
-    a = F.col("actual")
+    f, a = fits.where("actual is not null"), F.col("actual")
     use = F.col("ok") & (a > 0)
     return f.groupBy("country_code", "series", "start", "cand_no", "h").agg(
         (F.avg(F.when(use, F.abs(F.col("forecast") - a) / a)) * 100.0).alias("mape"),
@@ -174,7 +178,7 @@ def select_model(scores: DataFrame) -> DataFrame:
 def _refit(fits: DataFrame, cuts: DataFrame) -> DataFrame:
     """Final refits: origin n-1 of each candidate, with its success flag."""
     last = cuts.select("country_code", "series", "start", (F.col("n_cut") - 1).alias("origin"))
-    return fits.join(last, ["country_code", "series", "start", "origin"])
+    return fits.drop("actual", "naive").join(last, ["country_code", "series", "start", "origin"])
 
 
 def winners(selected: DataFrame, fits: DataFrame, cuts: DataFrame) -> DataFrame:

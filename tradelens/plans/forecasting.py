@@ -17,8 +17,10 @@ from tradelens.sources.store import write_json
 RUN_METADATA = {
     "partner": "all partner codes",
     "horizon_months": sr.HORIZON,
-    "method": "Seasonal ARIMA on log values (conditional sum of squares), chosen per series by "
-              "rolling-origin backtest; baseline = seasonal naive",
+    "transform": "log",
+    "estimator": "conditional_sum_of_squares",
+    "selection": "lowest_backtest_mape",
+    "baseline": "same_month_last_year",
 }
 
 
@@ -50,13 +52,9 @@ class ForecastRun:
         return cut_lineage(fc.fit_table(
             self.cuts, self.tasks, self.orders, self.starts, sr.absent_months(self.facts)), "forecast_fits")
 
-    @cached_property
-    def folds(self) -> DataFrame:
-        return sr.rolling_origins(self.cuts)
-
     @cached_property
     def metrics(self) -> DataFrame:
-        return fc.backtest_metrics(self.fits, self.folds)
+        return fc.backtest_metrics(self.fits)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -102,7 +100,7 @@ def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime,
     write_json(report.orderBy("country_code", "series"), f"{out}/series")
     meta = {"generated_at": generated_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), **RUN_METADATA,
             "training_starts": [str(s) for s in run.starts], "model_orders": [str(o) for o in run.orders],
-            "history_months": sr.HISTORY_MONTHS, "months_without_trade": 0,
+            "history_months": sr.HISTORY_MONTHS,
             "months_without_data": [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in sr.absent_months(run.facts)]}
     spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{out}/metadata")
