@@ -11,6 +11,10 @@ comparisons are bit-sliced: each bit position is stored as a plane across all
 candidates, and distances are counted for 64 pairs at a time with carry-save
 bitwise counters. Words of pairs that have all passed the distance are dropped
 before the next planes are read.
+
+Where very many fingerprints share two blocks, the bits of the other blocks are
+cut in the same way, and only fingerprints that share two of these parts as well
+are compared.
 """
 
 from __future__ import annotations
@@ -27,11 +31,12 @@ from pyspark.sql import functions as F
 from tradelens.llm.components import components
 from tradelens.llm.frames import identified, match_rows
 from tradelens.llm.words import text_groups
-from tradelens.session import cut_lineage
+from tradelens.session import cut_lineage, small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+CROWDED = 20_000  # fingerprints that share two blocks: more are told apart by their other bits
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -175,21 +180,39 @@ def _link_sorted(max_distance: int):
     return run
 
 
+def _two_of(bits: F.Column, n_bits: int, parts: int) -> list[tuple[F.Column, F.Column]]:
+    """Every two of the parts into which the lowest ``n_bits`` are cut, as one
+    number, and all other parts as another."""
+    edges = [n_bits * i // parts for i in range(parts + 1)]
+    part = [F.shiftrightunsigned(bits, a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
+    width = -(-n_bits // parts)
+
+    def joined(chosen) -> F.Column:
+        out = F.lit(0).cast("long")
+        for i in chosen:
+            out = F.shiftleft(out, width).bitwiseOR(part[i])
+        return out
+
+    return [(joined(two), joined(i for i in range(parts) if i not in two)) for two in combinations(range(parts), 2)]
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint``
-    within the distance. A task holds the fingerprints that share two blocks;
-    they are distinct, so at most two to the power of the other blocks' bits."""
+    within the distance.
+
+    A task compares the fingerprints that share two blocks. If these are more
+    than ``CROWDED``, they differ in the other blocks alone, so those that link
+    also agree in two of as many parts of these. With two bits of distance, at
+    most 65,536 distinct fingerprints are then compared with each other.
+    """
     blocks = max_distance + 2
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    part = [F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
-    width = -(-64 // blocks)
-    keys = []
-    for n, (i, j) in enumerate(combinations(range(blocks), 2)):
-        # Two blocks and the number of the pair; wider than 64 bits they wrap, which only adds candidates.
-        keys.append((F.shiftleft(part[i], width).bitwiseOR(part[j]) * F.lit(blocks * blocks) + F.lit(n)))
-    rows = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    return rows.repartition("key").sortWithinPartitions("key").select("key", "fingerprint").mapInArrow(
-        _link_sorted(max_distance), "a long, b long")
+    keys = [F.struct(F.xxhash64(F.lit(n), two).alias("key"), rest.alias("rest")) for n, (two, rest) in enumerate(_two_of(F.col("fingerprint"), 64, blocks))]
+    rows = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
+    crowded = cut_lineage(rows.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded-keys")
+    apart = [F.xxhash64(F.lit(n), "key", two) for n, (two, _) in enumerate(_two_of(F.col("rest"), max_distance * -(-64 // blocks), blocks))]
+    crowd = rows.join(small(crowded), "key", "left_semi").select(F.explode(F.array(*apart)).alias("key"), "fingerprint")
+    rows = rows.join(small(crowded), "key", "left_anti").select("key", "fingerprint").union(crowd)
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_link_sorted(max_distance), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
