@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from tradelens.functions import likelihood
 from tradelens.operators import forecast as fc
 from tradelens.operators import series as sr
 from tradelens.plans.forecasting import ForecastRun
@@ -67,6 +69,24 @@ def test_end_to_end_run_on_made_up_partners(spark):
     assert naive == {h: int(500 * (1.0 + 0.2 * (((71 + h) % 12) / 11.0))) for h in range(1, 7)}
 
 
+def test_winners_are_refitted_by_likelihood(spark):
+    """A month of which the store holds nothing is estimated, not taken as 0."""
+    rows = [r for r in _airline_facts(spark, "AA", 1) + _airline_facts(spark, "BB", 2) if r[0] != "2022-04"]
+    run = ForecastRun(spark.createDataFrame(rows, FACTS))
+    final = run.final.where("series = 'imports'").collect()
+    cuts = {(r.country_code, r.start): r for r in run.cuts.where("series = 'imports'").collect()}
+    assert run.absent == [2022 * 12 + 3]
+    for c in run.chosen.where("series = 'imports' AND refit_ok").collect():
+        cut = cuts[c.country_code, c.start]
+        y = np.array([np.nan if cut.c0 + i in run.absent else v for i, v in enumerate(cut.cut)], float)
+        plain = run.fits.where((F.col("country_code") == c.country_code) & (F.col("series") == "imports") & (F.col("cand_no") == c.cand_no)
+                               & (F.col("origin") == len(y) - 1)).first()
+        bands = likelihood.fit_and_forecast(y, 6, c.cand_no % 2 == 1, (plain.phi, plain.theta, plain.seasonal_theta))[0]
+        got = sorted((r.h, r.forecast, r.lower95) for r in final if r.country_code == c.country_code)
+        assert got == [(h + 1, round(b[0]), round(b[3])) for h, b in enumerate(bands)]
+    assert len(final) == 12
+
+
 def test_final_forecast_clamps_and_rounds_half_even(spark):
     fits = spark.createDataFrame(
         [("BR", "total", "2019-01", 0, 59, h, True, v, v, v, v, v, 0.0, -0.4, -0.6, 0.01, None, None)
@@ -90,8 +110,6 @@ def test_fit_table_spreads_work(spark):
 
 
 def _airline_facts(spark, code, seed, n=84):
-    import numpy as np
-
     rng = np.random.default_rng(seed)
     e = rng.normal(0, 0.03, n + 13)
     w = e[13:] - 0.4 * e[12:-1] - 0.6 * e[1:-12] + 0.24 * e[:-13] + 0.01

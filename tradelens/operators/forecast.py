@@ -5,7 +5,8 @@ row carries its own training array (bounded by the number of months), so the
 fits run as one ``mapInPandas`` stage over an explicitly repartitioned
 table: the rows are tiny but costly, and adaptive execution would otherwise
 coalesce them into a single task. One fit row covers all rolling origins of
-its candidate plus the final refit on the whole cut series. Everything
+its candidate plus a refit on the whole cut series. The winning model of each
+series is then fitted once more, by exact likelihood. Everything
 around the fits (fold layout, errors, scores, selection, labels, report) is
 DataFrame work.
 """
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import sarima
+from tradelens.functions import likelihood, sarima
 from tradelens.functions.columns import month_label
 from tradelens.session import literal_frame
 from tradelens.operators.series import HORIZON, SEASON, TRAINING_STARTS, Start, history_array
@@ -96,6 +97,13 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
 
 
+def _with_gaps(cuts: DataFrame, absent: list[int] | None) -> DataFrame:
+    """Training values with nan in the months of which the store holds nothing."""
+    if not absent:
+        return cuts
+    return cuts.withColumn("cut", F.transform("cut", lambda v, i: F.when((F.col("c0") + i).isin(absent), F.lit(float("nan"))).otherwise(v)))
+
+
 def fit_table(cuts: DataFrame, tasks: int | None = None,
               orders: tuple[Order, ...] = MODEL_ORDERS, starts: tuple[Start, ...] = TRAINING_STARTS,
               absent: list[int] | None = None) -> DataFrame:
@@ -113,9 +121,7 @@ def fit_table(cuts: DataFrame, tasks: int | None = None,
     """
     spark = cuts.sparkSession
     grid = F.broadcast(candidates(spark, starts, orders))  # a parameter list
-    if absent:
-        cuts = cuts.withColumn("cut", F.transform("cut", lambda v, i: F.when(
-            (F.col("c0") + i).isin(absent), F.lit(float("nan"))).otherwise(v)))
+    cuts = _with_gaps(cuts, absent)
     work = cuts.join(grid, "start_no").select("country_code", "series", "start", "cand_no", "ar", "min_train", "cut")
     tasks = tasks or max(2 * spark.sparkContext.defaultParallelism, 2)
     return work.repartition(tasks).mapInPandas(_fit_batches, FIT_SCHEMA)
@@ -181,6 +187,38 @@ def _refit(fits: DataFrame, cuts: DataFrame) -> DataFrame:
     return fits.drop("actual", "naive").join(last, ["country_code", "series", "start", "origin"])
 
 
+def _likelihood_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.split()[0] for f in FIT_SCHEMA.split(", ")]
+    for pdf in batches:
+        parts = [pd.DataFrame(columns=names)]
+        for r in pdf.itertuples(index=False):
+            plain = pd.DataFrame([p.asDict() if hasattr(p, "asDict") else dict(p) for p in r.plain])
+            start = plain.loc[0, ["phi", "theta", "seasonal_theta"]].to_numpy(float)
+            exact = likelihood.fit_and_forecast(r.cut, len(plain), bool(r.ar), start)
+            if exact:
+                bands, params, variance = exact
+                plain[["forecast", "lower80", "upper80", "lower95", "upper95"]] = bands
+                plain[["phi", "theta", "seasonal_theta"]], plain["sigma2"] = params, variance
+            parts.append(plain.assign(country_code=r.country_code, series=r.series, start=r.start, cand_no=r.cand_no, origin=r.origin,
+                                      ok=True, actual=np.nan, naive=np.nan)[names])
+        yield pd.concat(parts[1:] or parts, ignore_index=True)
+
+
+def refit_winners(chosen: DataFrame, fits: DataFrame, cuts: DataFrame, grid: DataFrame, absent: list[int] | None = None,
+                  tasks: int | None = None) -> DataFrame:
+    """The final refit of each series' winning model by exact likelihood, in
+    the columns of :func:`fit_table`. The search starts from the coefficients of
+    the plain refit, whose forecast stays where the likelihood has none."""
+    keys = ["country_code", "series", "start", "cand_no"]
+    plain = F.struct("h", "forecast", "lower80", "upper80", "lower95", "upper95", "phi", "theta", "seasonal_theta", "sigma2")
+    rows = _refit(fits, cuts).join(chosen.where("refit_ok").select(*keys), keys)
+    rows = rows.groupBy(*keys, "origin").agg(F.sort_array(F.collect_list(plain)).alias("plain"))
+    rows = rows.join(_with_gaps(cuts, absent).select("country_code", "series", "start", "cut"), keys[:3])
+    rows = rows.join(F.broadcast(grid.select("cand_no", "ar")), "cand_no")  # a parameter list
+    tasks = tasks or max(2 * fits.sparkSession.sparkContext.defaultParallelism, 2)
+    return rows.repartition(tasks).mapInPandas(_likelihood_batches, FIT_SCHEMA)
+
+
 def winners(selected: DataFrame, fits: DataFrame, cuts: DataFrame) -> DataFrame:
     """Selected candidates whose final refit succeeded, with ``refit_ok``."""
     refit = _refit(fits, cuts).groupBy("country_code", "series", "cand_no").agg(F.min("ok").alias("refit_ok"))

@@ -18,7 +18,8 @@ RUN_METADATA = {
     "partner": "all partner codes",
     "horizon_months": sr.HORIZON,
     "transform": "log",
-    "estimator": "conditional_sum_of_squares",
+    "backtest_estimator": "conditional_sum_of_squares",
+    "forecast_estimator": "exact_likelihood",
     "selection": "lowest_backtest_mape",
     "baseline": "same_month_last_year",
 }
@@ -47,10 +48,13 @@ class ForecastRun:
     def cuts(self) -> DataFrame:
         return sr.cut_series(self.series, self.starts)
 
+    @cached_property
+    def absent(self) -> list[int]:
+        return sr.absent_months(self.facts)
+
     @cached_property
     def fits(self) -> DataFrame:
-        return cut_lineage(fc.fit_table(
-            self.cuts, self.tasks, self.orders, self.starts, sr.absent_months(self.facts)), "forecast_fits")
+        return cut_lineage(fc.fit_table(self.cuts, self.tasks, self.orders, self.starts, self.absent), "forecast_fits")
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -76,7 +80,9 @@ class ForecastRun:
 
     @cached_property
     def final(self) -> DataFrame:
-        return fc.final_forecast(self.chosen, self.fits, self.cuts, sr.naive_forecast(self.series))
+        grid = fc.candidates(self.facts.sparkSession, self.starts, self.orders)
+        refits = fc.refit_winners(self.chosen, self.fits, self.cuts, grid, self.absent, self.tasks)
+        return fc.final_forecast(self.chosen, refits, self.cuts, sr.naive_forecast(self.series))
 
     @cached_property
     def degraded(self) -> DataFrame:
@@ -101,7 +107,7 @@ def write_forecast_report(run: ForecastRun, out: str, generated_at: dt.datetime,
     meta = {"generated_at": generated_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), **RUN_METADATA,
             "training_starts": [str(s) for s in run.starts], "model_orders": [str(o) for o in run.orders],
             "history_months": sr.HISTORY_MONTHS,
-            "months_without_data": [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in sr.absent_months(run.facts)]}
+            "months_without_data": [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in run.absent]}
     spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{out}/metadata")
     return out
